@@ -97,83 +97,136 @@ class LogisticModel:
         return rows + [("intercept", 0, 0.0, 1.0, float(self.intercept))]
 
 
-def _partials(df: DataFrame, features, label, weight, beta, mean, scale) -> tuple[float, np.ndarray, np.ndarray]:
-    """Objective, gradient and Hessian of the weighted log loss at ``beta``, summed over rows."""
+def group_statistics(train: DataFrame, features, label: str = "home_team_win",
+                     group: Column | None = None) -> dict:
+    """Per group: class counts and each feature's mean and population deviation (one pass)."""
+    g = (group if group is not None else F.lit(0)).alias("__g")
+    aggs = [F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("__n0"),
+            F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("__n1")]
+    for c in features:
+        aggs += [F.avg(c), F.stddev_pop(c)]
+    out = {}
+    for row in train.groupBy(g).agg(*aggs).collect():
+        k = len(features)
+        mean = np.array([row[3 + 2 * i] for i in range(k)], dtype=float)
+        scale = np.array([row[4 + 2 * i] for i in range(k)], dtype=float)
+        scale = np.where((scale == 0) | np.isnan(scale), 1.0, scale)
+        out[row["__g"]] = ({0: row["__n0"] or 0, 1: row["__n1"] or 0}, Scaler(list(features), mean, scale))
+    return out
+
+
+def _partials(df: DataFrame, features, label, group, params: dict) -> dict:
+    """Per group: objective, gradient and Hessian of the weighted log loss at the group's beta.
+
+    ``params[g] = (beta, mean, scale, class_weights)``. Each partition forms its
+    partial sums with NumPy; the partials are then added up, per group.
+    """
     p = len(features) + 1
-    cols = [*features, label, weight]
+    cols = [*features, label]
 
     def per_partition(batches):
-        loss, grad, hess = 0.0, np.zeros(p), np.zeros((p, p))
-        seen = False
+        acc = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = True
-            x = (pdf[features].to_numpy(dtype=float) - mean) / scale
-            x = np.hstack([np.ones((len(x), 1)), x])
-            y = pdf[label].to_numpy(dtype=float)
-            w = pdf[weight].to_numpy(dtype=float)
-            z = x @ beta
-            prob = 0.5 * (1.0 + np.tanh(0.5 * z))
-            loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
-            grad += x.T @ (w * (prob - y))
-            hess += (x * (w * prob * (1.0 - prob))[:, None]).T @ x
-        if seen:
-            yield pd.DataFrame({"v": [np.concatenate([[loss], grad, hess.ravel()])]})
-
-    parts = df.select(*cols).mapInPandas(per_partition, "v array<double>")
-    total = np.zeros(1 + p + p * p)
+            for g, sub in pdf.groupby("__g", sort=False):
+                if g not in params:
+                    continue
+                beta, mean, scale, weights = params[g]
+                x = (sub[features].to_numpy(dtype=float) - mean) / scale
+                x = np.hstack([np.ones((len(x), 1)), x])
+                y = sub[label].to_numpy(dtype=float)
+                w = np.where(y == 1, weights[1], weights[0])
+                z = x @ beta
+                prob = 0.5 * (1.0 + np.tanh(0.5 * z))
+                loss, grad, hess = acc.get(g, (0.0, np.zeros(p), np.zeros((p, p))))
+                loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
+                grad = grad + x.T @ (w * (prob - y))
+                hess = hess + (x * (w * prob * (1.0 - prob))[:, None]).T @ x
+                acc[g] = (loss, grad, hess)
+        for g, (loss, grad, hess) in acc.items():
+            yield pd.DataFrame({"g": [int(g)], "v": [np.concatenate([[loss], grad, hess.ravel()])]})
+
+    parts = df.select(group.alias("__g"), *cols).mapInPandas(per_partition, "g int, v array<double>")
+    totals = {g: np.zeros(1 + p + p * p) for g in params}
     if df.rdd.getNumPartitions() <= DRIVER_SUM_PARTITIONS:
         # Few partitions: their partial sums are a bounded amount of data.
         for r in parts.collect():
-            total += np.asarray(r["v"])
+            totals[r["g"]] += np.asarray(r["v"])
     else:
-        summed = (parts.select(F.posexplode("v").alias("i", "x"))
-                  .groupBy("i").agg(F.sum("x").alias("x")).collect())
+        summed = (parts.select("g", F.posexplode("v").alias("i", "x"))
+                  .groupBy("g", "i").agg(F.sum("x").alias("x")).collect())
         for r in summed:
-            total[r["i"]] = r["x"]
-    return total[0], total[1:1 + p], total[1 + p:].reshape(p, p)
+            totals[r["g"]][r["i"]] = r["x"]
+    return {g: (t[0], t[1:1 + p], t[1 + p:].reshape(p, p)) for g, t in totals.items()}
 
 
-def fit_logistic(train: DataFrame, features, label: str = "home_team_win",
-                 weight: Column | None = None, scaler: Scaler | None = None,
-                 max_iter: int = 100, tol: float = 1e-10) -> LogisticModel:
-    """The exact L2-penalised (C = 1) logistic optimum on standardised features.
+def fit_logistic_groups(train: DataFrame, features, label: str = "home_team_win",
+                        balanced: bool = False, group: Column | None = None,
+                        max_iter: int = 100, tol: float = 1e-10) -> dict:
+    """Fit one model per group in lockstep; every Newton pass serves all groups.
 
-    ``weight`` defaults to 1 per row. Fails when the rows hold a single class.
-    Cache ``train`` first: each Newton step reads it once.
+    Returns ``{group: LogisticModel or None}``; None marks a group whose rows
+    hold a single class, where the model is undefined.
     """
     features = list(features)
-    labels = [r[0] for r in train.select(label).distinct().collect()]
-    if len(labels) < 2:
-        raise ValueError("training rows hold a single outcome class; the model is undefined")
-    scaler = scaler or fit_scaler(train, features)
-    rows = train.withColumn("__w", (weight if weight is not None else F.lit(1.0)).cast("double"))
+    group = group if group is not None else F.lit(0)
+    stats = group_statistics(train, features, label, group)
     p = len(features) + 1
     penalty = np.eye(p)
     penalty[0, 0] = 0.0
-    beta = np.zeros(p)
-
-    def objective(b):
-        loss, grad, hess = _partials(rows, features, label, "__w", b, scaler.mean, scaler.scale)
-        return (loss + 0.5 * float(b[1:] @ b[1:]), grad + penalty @ b, hess + penalty)
-
-    value, grad, hess = objective(beta)
-    iterations = 0
-    for iterations in range(1, max_iter + 1):
-        step = np.linalg.solve(hess, grad)
-        scale_step = 1.0
-        while True:
-            candidate = beta - scale_step * step
-            new_value, new_grad, new_hess = objective(candidate)
-            if new_value <= value + 1e-12 * abs(value) or scale_step < 1e-6:
-                break
-            scale_step /= 2.0
-        moved = float(np.max(np.abs(scale_step * step)))
-        beta, value, grad, hess = candidate, new_value, new_grad, new_hess
-        if moved < tol or float(np.max(np.abs(grad))) < tol:
+    state, models = {}, {}
+    for g, (counts, scaler) in stats.items():
+        if counts[0] == 0 or counts[1] == 0:
+            models[g] = None
+            continue
+        m = counts[0] + counts[1]
+        weights = {c: m / (2.0 * counts[c]) for c in (0, 1)} if balanced else {0: 1.0, 1: 1.0}
+        state[g] = {"beta": np.zeros(p), "scaler": scaler, "weights": weights, "iters": 0}
+
+    def evaluate(candidates: dict) -> dict:
+        params = {g: (b, state[g]["scaler"].mean, state[g]["scaler"].scale, state[g]["weights"])
+                  for g, b in candidates.items()}
+        out = {}
+        for g, (loss, grad, hess) in _partials(train, features, label, group, params).items():
+            b = candidates[g]
+            out[g] = (loss + 0.5 * float(b[1:] @ b[1:]), grad + penalty @ b, hess + penalty)
+        return out
+
+    for g, (value, grad, hess) in evaluate({g: s["beta"] for g, s in state.items()}).items():
+        state[g].update(value=value, grad=grad, hess=hess, step=np.linalg.solve(hess, grad), scale=1.0)
+    active = set(state)
+    for _ in range(max_iter * 8):
+        if not active:
             break
-    return LogisticModel(scaler, beta[1:], float(beta[0]), iterations)
+        candidates = {g: state[g]["beta"] - state[g]["scale"] * state[g]["step"] for g in active}
+        results = evaluate(candidates)
+        for g in list(active):
+            s = state[g]
+            value, grad, hess = results[g]
+            if value <= s["value"] + 1e-12 * abs(s["value"]) or s["scale"] < 1e-6:
+                moved = float(np.max(np.abs(s["scale"] * s["step"])))
+                s.update(beta=candidates[g], value=value, grad=grad, hess=hess, iters=s["iters"] + 1)
+                if moved < tol or float(np.max(np.abs(grad))) < tol or s["iters"] >= max_iter:
+                    active.discard(g)
+                else:
+                    s.update(step=np.linalg.solve(hess, grad), scale=1.0)
+            else:
+                s["scale"] /= 2.0
+    for g, s in state.items():
+        models[g] = LogisticModel(s["scaler"], s["beta"][1:], float(s["beta"][0]), s["iters"])
+    return models
+
+
+def fit_logistic(train: DataFrame, features, label: str = "home_team_win", balanced: bool = False,
+                 max_iter: int = 100, tol: float = 1e-10) -> LogisticModel:
+    """The exact L2-penalised (C = 1) logistic optimum on standardised features.
+
+    With ``balanced``, rows are weighted m / (2 x their class count). Fails when
+    the rows hold a single class. Cache ``train`` first: each Newton step reads it once.
+    """
+    model = fit_logistic_groups(train, features, label, balanced, None, max_iter, tol).get(0)
+    if model is None:
+        raise ValueError("training rows hold a single outcome class; the model is undefined")
+    return model
 
 
 def linear_score(features, mean, scale, coef, intercept) -> Column:
@@ -188,7 +241,28 @@ def score(df: DataFrame, model: LogisticModel) -> DataFrame:
     """Add ``probability`` of a home win and ``prediction`` (1 when strictly above 0.5)."""
     z = linear_score(model.scaler.features, model.scaler.mean, model.scaler.scale,
                      model.coef, model.intercept)
-    return with_prediction(df.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-z))))
+    return with_prediction(df.withColumn("probability", sigmoid(z)))
+
+
+def sigmoid(z: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
+def score_groups(df: DataFrame, models: dict, group: Column) -> DataFrame:
+    """Score each row with its group's model; groups without a model are left out.
+
+    Each group gets its own linear expression (unioned), which keeps every
+    expression small enough for whole-stage code generation.
+    """
+    out = None
+    for g, model in models.items():
+        if model is None:
+            continue
+        part = score(df.filter(group == g), model)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return with_prediction(df.withColumn("probability", F.lit(None).cast("double")).limit(0))
+    return out
 
 
 def with_prediction(df: DataFrame) -> DataFrame:

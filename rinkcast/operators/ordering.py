@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 SAMPLE_PER_BUCKET = 64
 
 
-def bucket_bounds(df: DataFrame, key: str, buckets: int, rows: int | None = None) -> list:
-    """Up to ``buckets - 1`` increasing boundaries from a bounded sample of ``key``."""
+def bucket_bounds(df: DataFrame, keys, buckets: int, rows: int | None = None) -> list:
+    """Up to ``buckets - 1`` increasing boundaries (tuples of ``keys``) from a bounded sample."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
     rows = rows if rows is not None else df.count()
     if rows == 0 or buckets <= 1:
         return []
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / rows)
-    sample = sorted(r[0] for r in df.select(key).filter(F.col(key).isNotNull())
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    sample = sorted(tuple(r) for r in df.select(*keys).filter(present)
                     .sample(fraction=fraction, seed=17).collect())
     if not sample:
         return []
@@ -30,14 +34,22 @@ def bucket_bounds(df: DataFrame, key: str, buckets: int, rows: int | None = None
     return sorted(set(cuts))
 
 
-def bucket_of(key: Column, bounds: list) -> Column:
-    """Number of boundaries <= key (NULL keys last), by binary search."""
+def bucket_of(keys: list[Column], bounds: list) -> Column:
+    """Number of boundaries <= the key tuple, by binary search (NULL first key last).
+
+    With several order columns the later ones must not be NULL.
+    """
+    key = keys[0] if len(keys) == 1 else F.struct(*keys)
+
+    def literal(bound):
+        return F.lit(bound[0]) if len(keys) == 1 else F.struct(*[F.lit(v) for v in bound])
+
     def search(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(key < F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-    return F.when(key.isNull(), F.lit(len(bounds))).otherwise(search(0, len(bounds)))
+        return F.when(key < literal(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+    return F.when(keys[0].isNull(), F.lit(len(bounds))).otherwise(search(0, len(bounds)))
 
 
 def row_index(df: DataFrame, order, name: str = "row_index", buckets: int | None = None,
@@ -51,8 +63,8 @@ def row_index(df: DataFrame, order, name: str = "row_index", buckets: int | None
     order = [order] if isinstance(order, str) else list(order)
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = bucket_bounds(df, order[0], buckets, rows)
-    tagged = df.withColumn("__bucket", bucket_of(F.col(order[0]), bounds))
+    bounds = bucket_bounds(df, order, buckets, rows)
+    tagged = df.withColumn("__bucket", bucket_of([F.col(c) for c in order], bounds))
     local = tagged.withColumn("__local", F.row_number().over(
         Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])) - 1)
     counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))

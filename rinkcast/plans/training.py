@@ -22,18 +22,17 @@ from pyspark.sql import functions as F
 from rinkcast.operators import metrics as M
 from rinkcast.operators.model import (
     LogisticModel,
-    balanced_weight,
-    class_counts,
     complete_cases,
     fit_logistic,
-    fit_scaler,
+    fit_logistic_groups,
     score,
+    score_groups,
     select_features,
 )
-from rinkcast.operators.ordering import chronological_split, fold_plan, row_index, train_rows
+from rinkcast.operators.ordering import chronological_split, expanding_folds, fold_plan, row_index, train_rows
 from rinkcast.operators.pairing import label_home_win
 from rinkcast.schemas import BALANCED, MIN_TRAIN_ROWS
-from rinkcast.session import checkpoint_dir
+from rinkcast.session import checkpoint_dir, stash
 
 LABEL = "home_team_win"
 
@@ -72,9 +71,8 @@ def prepare(model_data: DataFrame, preset: str = "script", enforce_minimum: bool
     checkpoint_dir(model_data.sparkSession)
     # Store the complete rows first: sampling the index boundaries, counting
     # and numbering then all read the same stored rows.
-    complete = rows.checkpoint(eager=True)
-    stored = row_index(complete, ["game_id"]).checkpoint(eager=True).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    complete = stash(rows, "complete_rows")
+    stored = stash(row_index(complete, ["game_id"]), "indexed_rows").persist(StorageLevel.MEMORY_AND_DISK)
     n = stored.count()
     minimum = MIN_TRAIN_ROWS[preset]
     if enforce_minimum and n < minimum:
@@ -89,9 +87,7 @@ def release(prepared: Prepared) -> None:
 
 def fit_rows(train: DataFrame, features, balanced: bool) -> LogisticModel:
     """Scaler, class weights and the penalised optimum, all from ``train`` alone."""
-    scaler = fit_scaler(train, features)
-    weight = balanced_weight(class_counts(train, LABEL), LABEL) if balanced else None
-    return fit_logistic(train, features, LABEL, weight, scaler)
+    return fit_logistic(train, features, LABEL, balanced)
 
 
 def fit_prepared(prepared: Prepared) -> LogisticModel:
@@ -99,23 +95,31 @@ def fit_prepared(prepared: Prepared) -> LogisticModel:
 
 
 def fold_aucs(spark: SparkSession, prepared: Prepared) -> DataFrame:
-    """Refit the whole model on each expanding fold; one row per fold with its test AUC."""
+    """Refit scaler, weights and model on each expanding fold; one row per fold with its test AUC.
+
+    All folds are fitted together: one aggregate gives every fold's scaler and
+    class counts, and each Newton pass computes every fold's partial sums. A
+    fold whose training or test rows hold one class has a NULL AUC.
+    """
+    plan = fold_plan(prepared.m)
+    rows = expanding_folds(prepared.train, prepared.m)
+    fold = F.col("fold")
+    models = fit_logistic_groups(rows.filter(F.col("role") == "train"), prepared.features, LABEL,
+                                 BALANCED[prepared.preset], fold)
+    tests = score_groups(rows.filter(F.col("role") == "test"), models, fold)
+    tests = narrow_scores(tests, ["fold"])
+    aucs = {r["fold"]: r["roc_auc"] for r in M.roc_auc(tests, by="fold").collect()}
     results = []
-    train = prepared.train
-    for fold, start, end in fold_plan(prepared.m):
-        fold_train = train.filter(F.col("row_index") < start)
-        fold_test = train.filter((F.col("row_index") >= start) & (F.col("row_index") < end))
-        train_n = fold_train.count()
-        test_n = fold_test.count()
-        try:
-            model = fit_rows(fold_train, prepared.features, BALANCED[prepared.preset])
-            auc = M.roc_auc(score(fold_test, model)).first()["roc_auc"]
-        except ValueError:
-            auc = None
-        results.append((fold, train_n, test_n, auc))
+    for f, start, end in plan:
+        results.append((f, start, end - start, aucs.get(f) if models.get(f) is not None else None))
     return spark.createDataFrame(results, "fold int, train_rows bigint, test_rows bigint, roc_auc double")
 
 
+def narrow_scores(scored: DataFrame, keys=()) -> DataFrame:
+    """Store just the scores, so the metric jobs that follow read a narrow table."""
+    return stash(scored.select(*keys, "game_id", LABEL, "probability", "prediction"), "scores")
+
+
 def coefficient_table(spark: SparkSession, model: LogisticModel, top: int | None = None) -> DataFrame:
     """Features with coefficient and magnitude, largest magnitude first, ties by name."""
     rows = [(f, c) for f, c in model.terms() if f != "intercept"]
@@ -153,7 +157,7 @@ def evaluate(spark: SparkSession, model_data: DataFrame, preset: str = "script",
     """
     prepared = prepare(model_data, preset)
     model = fit_prepared(prepared)
-    scored = score(prepared.test, model)
+    scored = narrow_scores(score(prepared.test, model))
     acc = M.accuracy(scored).first()
     auc = M.roc_auc(scored).first()
     values = [("features", float(len(prepared.features))), ("train_rows", float(prepared.m)),

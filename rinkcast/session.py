@@ -52,7 +52,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at shared storage for this cluster")
     path = tempfile.mkdtemp(prefix="rinkcast-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
@@ -60,3 +59,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder path under the shared checkpoint folder for one run."""
     return "/".join([checkpoint_dir(spark), "rinkcast", *parts, uuid.uuid4().hex])
+
+
+def stash(df, label: str):
+    """Write ``df`` once to a fresh table in the shared checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the rows once; later
+    jobs, and retried tasks after a lost executor, read the stored table.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from rinkcast.operators import metrics as M
-from rinkcast.operators.model import balanced_weight, class_counts, fit_logistic, fit_scaler, score
+from rinkcast.operators.model import balanced_weight, class_counts, fit_logistic, fit_logistic_groups, fit_scaler, score
 
 
 def _frame(spark, x, y):
@@ -51,8 +51,7 @@ def test_fit_matches_newton_in_numpy(spark, balanced):
     x = np.hstack([x, x[:, :1] - x[:, 1:2]])  # an exact combination of two others
     y = (x[:, 0] + 0.5 * rng.normal(size=400) > 0.3).astype(int)
     df, cols = _frame(spark, x, y)
-    weight = balanced_weight(class_counts(df)) if balanced else None
-    model = fit_logistic(df, cols, weight=weight)
+    model = fit_logistic(df, cols, balanced=balanced)
     m, c1 = len(y), y.sum()
     w = np.where(y == 1, m / (2 * c1), m / (2 * (m - c1))) if balanced else np.ones(m)
     b = _numpy_fit(x, y.astype(float), w)
@@ -122,3 +121,23 @@ def test_cv_summary_null_fold(spark):
     df = spark.createDataFrame([(0, 0.5), (1, None)], "fold int, roc_auc double")
     r = M.cv_summary(df).first()
     assert r["folds"] == 2 and r["cv_auc_mean"] is None and r["cv_auc_std"] is None
+
+
+def test_group_fits_match_separate_fits(spark):
+    from pyspark.sql import functions as F
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(300, 3))
+    y = (x[:, 0] + rng.normal(size=300) > 0).astype(int)
+    df, cols = _frame(spark, x, y)
+    df = df.withColumn("g", (F.monotonically_increasing_id() % 3).cast("int"))
+    together = fit_logistic_groups(df, cols, balanced=True, group=F.col("g"))
+    for g in range(3):
+        alone = fit_logistic(df.filter(F.col("g") == g), cols, balanced=True)
+        assert np.abs(together[g].coef - alone.coef).max() < 1e-9
+
+
+def test_grouped_auc(spark):
+    rows = [(0, y, p) for y, p in zip([0, 0, 1, 1, 1, 0], [0.1, 0.4, 0.4, 0.8, 0.5, 0.7])] + [(1, 1, 0.3), (1, 0, 0.2)]
+    df = spark.createDataFrame(rows, "fold int, home_team_win int, probability double")
+    got = {r["fold"]: r["roc_auc"] for r in M.roc_auc(df, by="fold").collect()}
+    assert got[0] == pytest.approx(13 / 18) and got[1] == pytest.approx(1.0)
