@@ -6,14 +6,13 @@ write tables put them under a fresh folder in the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.operators import ingest as I
 from rinkcast.operators import metrics as M
 from rinkcast.operators.model import model_from_rows, score, select_features
 from rinkcast.operators.ordering import expanding_folds as fold_rows
-from rinkcast.operators.pairing import model_columns
 from rinkcast.plans import collect as C
 from rinkcast.plans import features as FE
 from rinkcast.plans import maintenance as MT
@@ -22,7 +21,7 @@ from rinkcast.plans import season as S
 from rinkcast.plans import training as TR
 from rinkcast.schemas import RESPONSE_TABLES
 from rinkcast.session import work_path
-from rinkcast.sources.responses import all_responses, current_responses, read_responses, strict_pages
+from rinkcast.sources.responses import all_responses, current_responses, strict_pages
 from rinkcast.sources.tables import team_game_log
 
 
@@ -257,9 +256,9 @@ def run_season_model(spark, base):
 
 def score_current_season(spark, base):
     archive = _log(spark, base)
-    ev = TR.evaluate(spark, FE.build_model_data(archive), "script")
+    fitted = TR.fit_prepared(TR.prepare(FE.build_model_data(archive), "script"))
     out = work_path(spark, "archive_model")
-    ev.extras["model"].write.parquet(out)
+    TR.model_table(spark, fitted).write.parquet(out)
     model = model_from_rows(spark.read.parquet(out).collect())
     return S.score_games(S.model_data_with_archive(spark, base, archive), model)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkcast.functions.columns import nan_as_null, null_safe_equal
+from rinkcast.functions.columns import nan_as_null
 from rinkcast.schemas import BASE_STATS, ROLLING_STATS, WINDOWS, avg_columns, avg_name
 
 SIDE_NAMES = ("home", "away")
@@ -141,5 +141,4 @@ def label_home_win(df: DataFrame, home: str = "home_goals_for", away: str = "awa
 
 
 __all__ = ["assign_sides", "attach_rolling", "pair_games", "matchup_differences",
-           "model_columns", "pair_rolled_rows", "label_home_win",
-           "null_safe_equal"]
+           "model_columns", "pair_rolled_rows", "label_home_win"]
