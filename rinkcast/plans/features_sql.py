@@ -68,3 +68,24 @@ FROM ok h JOIN ok a ON h.game_id = a.game_id AND h.rn = 0 AND a.rn = 1
 
 # One matchup row per game: lower team id as home, both sides' means, differences.
 MODEL_DATA_SQL = _model_sql()
+
+
+def _current_form_sql() -> str:
+    cleaned = ",\n    ".join(f"{_clean(s)} AS v_{s}" for s in ROLLING_STATS)
+    means = []
+    for n in WINDOWS:
+        for s in ROLLING_STATS:
+            means.append(f"CASE WHEN COUNT(v_{s}) FILTER (WHERE rn <= {n}) = {n} "
+                         f"THEN AVG(v_{s}) FILTER (WHERE rn <= {n}) END AS {s}_avg{n}")
+    return f"""
+WITH cleaned AS (SELECT *, {cleaned} FROM team_game_log WHERE team_id IS NOT NULL),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY team_id ORDER BY game_id DESC, loaded_at DESC) AS rn
+           FROM cleaned)
+SELECT team_id, COUNT(*) AS games, MAX(game_id) AS last_game_id,
+  {", ".join(means)}
+FROM ranked GROUP BY team_id
+"""
+
+
+# Each team's means over its latest 5 and 10 logged games, including the last one.
+TEAM_CURRENT_FORM_SQL = _current_form_sql()

@@ -72,7 +72,12 @@ def prepare(model_data: DataFrame, preset: str = "script", enforce_minimum: bool
     # Store the complete rows first: sampling the index boundaries, counting
     # and numbering then all read the same stored rows.
     complete = stash(rows, "complete_rows")
-    stored = stash(row_index(complete, ["game_id"]), "indexed_rows").persist(StorageLevel.MEMORY_AND_DISK)
+    stored = stash(row_index(complete, ["game_id"]), "indexed_rows")
+    # Every Newton pass reads these rows; spread them over all cores before caching.
+    parallelism = model_data.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() < parallelism:
+        stored = stored.repartition(parallelism)
+    stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
     n = stored.count()
     minimum = MIN_TRAIN_ROWS[preset]
     if enforce_minimum and n < minimum:
