@@ -40,7 +40,8 @@ def build_rolling_features(spark: SparkSession, base: str) -> DataFrame:
     full = FE.rolling_full(_log(spark, base))
     out = work_path(spark, "rolling")
     full.write.parquet(f"{out}/rolling_full")
-    return FE.rolling_export(spark.read.parquet(f"{out}/rolling_full"))
+    FE.rolling_export(spark.read.parquet(f"{out}/rolling_full")).write.parquet(f"{out}/rolling_export")
+    return spark.read.parquet(f"{out}/rolling_export")
 
 
 def rolling_full_table(spark: SparkSession, base: str) -> DataFrame:
