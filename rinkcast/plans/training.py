@@ -99,7 +99,26 @@ def fit_prepared(prepared: Prepared) -> LogisticModel:
     return fit_rows(prepared.train, prepared.features, BALANCED[prepared.preset])
 
 
-def fold_aucs(spark: SparkSession, prepared: Prepared) -> DataFrame:
+def fit_with_folds(prepared: Prepared) -> tuple[LogisticModel, dict, DataFrame]:
+    """Fit the holdout model and every cross-validation fold in one lockstep run.
+
+    The holdout model is one more group beside the folds, so each Newton pass
+    serves all fits. Returns (holdout model, {fold: model or None}, fold rows).
+    """
+    k = len(fold_plan(prepared.m))
+    folds = expanding_folds(prepared.train, prepared.m)
+    everything = prepared.train.withColumns({"fold": F.lit(k), "role": F.lit("train")})
+    rows = folds.unionByName(everything.select(*folds.columns))
+    models = fit_logistic_groups(rows.filter(F.col("role") == "train"), prepared.features, LABEL,
+                                 BALANCED[prepared.preset], F.col("fold"))
+    holdout = models.pop(k, None)
+    if holdout is None:
+        raise ValueError("training rows hold a single outcome class; the model is undefined")
+    return holdout, models, folds
+
+
+def fold_aucs(spark: SparkSession, prepared: Prepared, models: dict | None = None,
+              folds: DataFrame | None = None) -> DataFrame:
     """Refit scaler, weights and model on each expanding fold; one row per fold with its test AUC.
 
     All folds are fitted together: one aggregate gives every fold's scaler and
@@ -107,11 +126,12 @@ def fold_aucs(spark: SparkSession, prepared: Prepared) -> DataFrame:
     fold whose training or test rows hold one class has a NULL AUC.
     """
     plan = fold_plan(prepared.m)
-    rows = expanding_folds(prepared.train, prepared.m)
     fold = F.col("fold")
-    models = fit_logistic_groups(rows.filter(F.col("role") == "train"), prepared.features, LABEL,
-                                 BALANCED[prepared.preset], fold)
-    tests = score_groups(rows.filter(F.col("role") == "test"), models, fold)
+    if models is None:
+        folds = expanding_folds(prepared.train, prepared.m)
+        models = fit_logistic_groups(folds.filter(F.col("role") == "train"), prepared.features, LABEL,
+                                     BALANCED[prepared.preset], fold)
+    tests = score_groups(folds.filter(F.col("role") == "test"), models, fold)
     tests = narrow_scores(tests, ["fold"])
     aucs = {r["fold"]: r["roc_auc"] for r in M.roc_auc(tests, by="fold").collect()}
     results = []
@@ -161,7 +181,10 @@ def evaluate(spark: SparkSession, model_data: DataFrame, preset: str = "script",
     classification report under that folder.
     """
     prepared = prepare(model_data, preset)
-    model = fit_prepared(prepared)
+    if preset == "script":
+        model, fold_models, folds = fit_with_folds(prepared)
+    else:
+        model = fit_prepared(prepared)
     scored = narrow_scores(score(prepared.test, model))
     acc = M.accuracy(scored).first()
     auc = M.roc_auc(scored).first()
@@ -171,7 +194,7 @@ def evaluate(spark: SparkSession, model_data: DataFrame, preset: str = "script",
     extras = {}
     if preset == "script":
         base = M.prior_baseline(spark, prepared.rows).first()
-        cv = M.cv_summary(fold_aucs(spark, prepared)).first()
+        cv = M.cv_summary(fold_aucs(spark, prepared, fold_models, folds)).first()
         values += [("baseline_accuracy", base["accuracy"]), ("cv_auc_mean", cv["cv_auc_mean"]),
                    ("cv_auc_std", cv["cv_auc_std"])]
         extras["coefficients"] = coefficient_table(spark, model)
