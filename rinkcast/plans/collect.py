@@ -21,6 +21,7 @@ from rinkcast.sources.responses import (
     read_responses,
     strict_pages,
 )
+from rinkcast.session import stash
 from rinkcast.sources.store import commit_tables
 
 TOTALS = ["hits", "blocked_shots", "giveaways", "takeaways", "pims", "powerPlayGoals"]
@@ -46,11 +47,19 @@ def ordered(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 
-def collect_lenient(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The four collection tables from current usable responses, skipping the rest."""
-    sched = schedule(spark, base)
-    team = I.team_summaries(sched, current_of(spark, base, "summary_responses"))
-    totals = I.boxscore_team_totals(sched, current_of(spark, base, "boxscore_responses"))
+def collect_lenient(spark: SparkSession, base: str, store: bool = False) -> dict[str, DataFrame]:
+    """The four collection tables from current usable responses, skipping the rest.
+
+    With ``store``, each step is written once to the shared checkpoint folder
+    and read back, so writing all four tables parses every body only once.
+    """
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        return stash(df, label) if store else df
+
+    sched = keep(schedule(spark, base), "schedule")
+    team = keep(I.team_summaries(sched, current_of(spark, base, "summary_responses")), "team_gamelog")
+    totals = keep(I.boxscore_team_totals(sched, current_of(spark, base, "boxscore_responses")),
+                  "team_from_players")
     return {"schedule": sched, "team_gamelog": team, "team_from_players": totals,
             "team_game": merge_team_game(team, totals)}
 
@@ -74,16 +83,17 @@ def validate_strict(spark: SparkSession, base: str) -> DataFrame:
     return sched
 
 
-def collect_strict(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def collect_strict(spark: SparkSession, base: str, store: bool = False) -> dict[str, DataFrame]:
     """As ``collect_lenient`` after strict validation (current = last attempt then)."""
     validate_strict(spark, base)
-    return collect_lenient(spark, base)
+    return collect_lenient(spark, base, store)
 
 
 def collect_season(spark: SparkSession, base: str, output: str | None = None,
                    strict: bool = True) -> DataFrame:
     """Collect the season; with ``output``, write the four tables as one committed set."""
-    tables = collect_strict(spark, base) if strict else collect_lenient(spark, base)
+    store = output is not None
+    tables = collect_strict(spark, base, store) if strict else collect_lenient(spark, base, store)
     if output:
         commit_tables(output, tables)
     return ordered(tables["team_game"], "game_id", "team_id")
