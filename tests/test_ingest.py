@@ -151,3 +151,24 @@ def test_strict_collection_fails_on_error(spark, tmp_path):
         C.collect_season(spark, base)
     rows = C.collect_season(spark, base, strict=False).collect()
     assert rows == []
+
+
+def test_strict_pages_fail_on_final_error(spark, tmp_path):
+    from rinkcast.sources.responses import strict_pages
+    base = str(tmp_path)
+    page = _page([{"date": "2025-10-05", "games": []}])
+    spark.createDataFrame([(1, "2025-10-04", "L1", 500, T0, None),
+                           (2, "2025-10-04", "L1", 200, T0 + datetime.timedelta(seconds=5), page),
+                           (3, "2025-10-11", "L1", 200, T0, page),
+                           (4, "2025-10-11", "L1", 502, T0 + datetime.timedelta(seconds=5), None)],
+                          "response_id long, request_key string, league_code string, status int, "
+                          "fetched_at timestamp, body string").write.parquet(f"{base}/schedule_responses.parquet")
+    with pytest.raises(BadResponse):
+        strict_pages(spark, base)
+
+
+def test_page_listing_stats(spark):
+    p = _page([7, {"date": "2025-10-05", "games": [_game(1), 3, _game(2, gtype=1)]},
+               {"date": "2025-10-09", "games": "TBD"}])
+    rows = I.page_listing_stats(_pages(spark, [("2025-10-04", p)])).collect()
+    assert [(r["listed_games"], r["last_day"]) for r in rows] == [(2, "2025-10-09")]
