@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkcast.llm.words import with_id
+
 #: The split of byte-level BPE: contractions, letters, digits, other marks, white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Finds a space that another white space or the end follows.
@@ -245,6 +247,5 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     with open(vocabulary, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_encoded(shared, with_ids), f"id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-                           + ", ids binary" * with_ids).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(_encoded(shared, with_ids), with_id(rows, "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+                           + ", ids binary" * with_ids)).withColumnRenamed("id", id_col)

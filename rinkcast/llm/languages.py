@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.llm.grams import gram_codes, letter_bytes
-from rinkcast.llm.words import text_bytes
+from rinkcast.llm.words import text_bytes, with_id
 
 SIZE, BITS = 3, 15
 PASSES = 12
@@ -115,6 +115,5 @@ def identify_languages(docs: DataFrame, models: tuple[list[str], np.ndarray], id
     with score 0, as is every text if no language was learned. Only the text is read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_identified(*models), f"id {kind}, lang_pred string, score double, shares map<string,double>") \
+    return rows.mapInArrow(_identified(*models), with_id(rows, "lang_pred string, score double, shares map<string,double>")) \
         .withColumnRenamed("id", id_col)

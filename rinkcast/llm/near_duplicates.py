@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.llm.components import connected_components
-from rinkcast.llm.words import hashed_rows, mix, shingle_sets
+from rinkcast.llm.words import hashed_rows, mix, shingle_sets, with_id
 from rinkcast.session import stash
 
 COLLECTION = 9
@@ -70,9 +70,8 @@ def _described(words: int, keyed: bool):
 
 
 def _describe(docs: DataFrame, words: int, keyed: bool) -> DataFrame:
-    kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(_described(words, keyed),
-                           f"id {kind}, n_shingles bigint, class bigint, values array<bigint>")
+                           with_id(docs, "n_shingles bigint, class bigint, values array<bigint>"))
 
 
 def _linked_classes(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:

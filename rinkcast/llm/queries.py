@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.llm import bpe as BPE
+from rinkcast.llm import decontamination as DE
 from rinkcast.llm import embeddings as EM
 from rinkcast.llm import languages as LA
+from rinkcast.llm import licenses as LI
+from rinkcast.llm import likelihood as LM
 from rinkcast.llm import near_duplicates as ND
 from rinkcast.llm import secrets as SE
 from rinkcast.llm import shards as SH
@@ -66,3 +69,21 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.98 or more."""
     return EM.near_duplicate_vectors(read_table(spark, base, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark passages that documents hold, whole or reworded."""
+    return DE.find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """License notices in every document."""
+    return LI.find_licenses(read_table(spark, base, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Log-likelihood of every document under a model trained on six sevenths of them."""
+    docs = read_table(spark, base, "documents")
+    found = LM.score_texts(docs, LM.train_language_model(docs.filter(~held_out(7, 2))))
+    return found.withColumn("held_out", held_out(7, 2)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.llm.grams import gram_codes, letter_bytes
-from rinkcast.llm.words import text_bytes
+from rinkcast.llm.words import text_bytes, with_id
 
 SIZES, BITS = (4, 5, 6), 18
 FEATURES = 512
@@ -129,6 +129,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     or empty text is scored like one without any known n-gram. Only the text is read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_scored(model), f"id {kind}, score double").select(
+    return rows.mapInArrow(_scored(model), with_id(rows, "score double")).select(
         F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

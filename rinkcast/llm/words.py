@@ -13,6 +13,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -20,11 +22,19 @@ INVERSE = pow(BASE, -1, 1 << 64)
 SPACES = (9, 10, 11, 12, 13, 32)
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
+def with_id(rows: DataFrame, columns: str) -> StructType:
+    """A schema of the column ``id`` of ``rows``, of any type, and more columns."""
+    return StructType([StructField("id", rows.schema["id"].dataType), *StructType.fromDDL(columns).fields])
+
+
+@lru_cache(maxsize=2)
+def _byte_values(marks: bool = True) -> np.ndarray:
+    """A random odd number for each byte, 0 for those between words; without ``marks`` for punctuation too."""
     values = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     values[65:91] = values[97:123]
     values[list(SPACES)] = 0
+    if not marks:
+        values[[b for b in range(128) if not chr(b).isalnum()]] = 0
     return values
 
 
@@ -74,11 +84,11 @@ def slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, marks: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word in ``data``, and each row's first word number."""
     filled = np.empty(len(data) + 2, dtype=bool)
     filled[0] = filled[-1] = False
-    filled[1:-1] = _byte_values()[data] != 0
+    filled[1:-1] = _byte_values(marks)[data] != 0
     inner = filled[1:-1]
     starts, ends = inner & ~filled[:-2], inner & ~filled[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
@@ -88,21 +98,24 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, in order, and the number of each row's first word."""
-    starts, _, rows = word_spans(data, offsets)
+    starts, _, rows = word_spans(data, offsets, marks)
     if not len(starts):
         return np.empty(0, np.uint64), rows
-    sums = np.add.reduceat(_byte_values()[data] * powers(BASE, len(data)), starts)
+    sums = np.add.reduceat(_byte_values(marks)[data] * powers(BASE, len(data)), starts)
     return mix(sums * powers(INVERSE, len(data))[starts]), rows
 
 
-def hashed_rows(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For each slice of a text column: first row, end row, word hashes, word number of each row."""
-    data, offsets = text_bytes(column)
+def hashed_rows(column: pa.Array, marks: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each slice of a text column: first row, end row, word hashes, word number of each row.
+
+    Without ``marks``, punctuation separates words and all letters are lower-cased.
+    """
+    data, offsets = text_bytes(column if marks else pc.utf8_lower(column))
     for first, last in slices(offsets):
         part = offsets[first:last + 1]
-        words, rows = hash_words(data[part[0]:part[-1]], part - part[0])
+        words, rows = hash_words(data[part[0]:part[-1]], part - part[0], marks)
         yield first, last, words, rows
 
 
