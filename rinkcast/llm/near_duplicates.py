@@ -82,8 +82,17 @@ def _linked_classes(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     compared with it, and the centre leaves the table. A table is done when one
     component is left. So every pair of a table is either compared or already
     connected, while a round makes no more pairs than there are rows times centres.
+    A first round compares each class with one centre only, the class that shares
+    most tables among those that it meets. In a group of altered copies that is close to
+    the text they come from, so most of the group is connected at little cost.
     """
-    found, labels, slots = None, None, 1
+    sizes = live.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    shared = live.join(sizes, "key").groupBy("class").agg(F.sum("size").alias("met"))
+    ranked = live.join(shared, "class").select("key", "class", F.struct("met", "class").alias("rank"))
+    heads = ranked.groupBy("key").agg(F.max("rank").alias("head"))
+    first = ranked.join(heads, "key").groupBy("class").agg(F.max("head").alias("head")).select(
+        "class", F.col("head.class").alias("centre")).filter("class <> centre")
+    found, labels, slots = None, None, 0
     while True:
         state = live.withColumn("component", F.col("class")) if labels is None else live.join(
             labels, live["class"] == labels["vertex"], "left").select(
@@ -91,12 +100,12 @@ def _linked_classes(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         parts = state.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"))
         keep = parts.groupBy("key").agg(F.count(F.lit(1)).alias("parts")).filter("parts > 1").select("key")
         state = stash(state.join(keep, "key").join(parts, ["key", "component"]), "tables") \
-            if slots > 1 else state.withColumn("members", F.lit(1))
-        slot = F.pmod(F.xxhash64("class", F.lit(slots)), F.lit(slots))
+            if slots else state.withColumn("members", F.lit(1))
+        slot = F.pmod(F.xxhash64("class", F.lit(slots)), F.lit(max(1, slots)))
         centres = state.groupBy("key", slot.alias("slot")).agg(
             F.min(F.struct("members", "component", "class")).alias("c")).select(
             "key", F.col("c.class").alias("centre"), F.col("c.component").alias("centre_component"))
-        met = state.join(centres, "key").filter("component <> centre_component")
+        met = state.join(centres, "key").filter("component <> centre_component") if slots else first
         pairs = stash(met.select(F.least("class", "centre").alias("u"), F.greatest("class", "centre").alias("v"))
                       .distinct(), "pairs")
         if pairs.isEmpty():
@@ -111,9 +120,10 @@ def _linked_classes(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         if not links.isEmpty():
             found = links if found is None else found.unionByName(links)
             labels = connected_components(found)
-        live = state.select("key", "class").join(
-            centres.select("key", F.col("centre").alias("class")), ["key", "class"], "left_anti")
-        slots *= 2
+        if slots:
+            live = state.select("key", "class").join(
+                centres.select("key", F.col("centre").alias("class")), ["key", "class"], "left_anti")
+        slots = 2 * slots or 1
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -135,10 +145,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     described = stash(_describe(texts, words, keyed=True), "signatures")
     filled = described.filter("n_shingles > 0")
-    classes = stash(filled.groupBy("class").agg(F.min("id").alias("least_id"), F.first("values").alias("keys")), "classes")
-    keyed = classes.select("class", F.explode("keys").alias("key"))
-    met = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    live = stash(keyed.join(met, "key").select("key", "class"), "tables")
+    classes = stash(filled.groupBy("class").agg(F.min("id").alias("least_id")), "classes")
+    keyed = filled.select("class", F.explode("values").alias("key"))
+    met = keyed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least < most").select("key")
+    live = stash(keyed.join(met, "key").select("key", "class").distinct(), "tables")
     wanted = live.select("class").distinct().join(classes, "class").select(F.col("least_id").alias("id"), "class")
     sets = stash(_describe(texts.join(wanted.select("id"), "id", "left_semi"), words, keyed=False)
                  .join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"]), "sets")
