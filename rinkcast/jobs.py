@@ -13,6 +13,7 @@ from rinkcast.operators import ingest as I
 from rinkcast.operators import metrics as M
 from rinkcast.operators.model import model_from_rows, score, select_features
 from rinkcast.operators.ordering import expanding_folds as fold_rows
+from rinkcast.operators.pairing import pair_rolled_rows
 from rinkcast.plans import collect as C
 from rinkcast.plans import features as FE
 from rinkcast.plans import maintenance as MT
@@ -22,6 +23,7 @@ from rinkcast.plans import training as TR
 from rinkcast.schemas import RESPONSE_TABLES
 from rinkcast.session import work_path
 from rinkcast.sources.responses import all_responses, current_responses, strict_pages
+from rinkcast.sources.store import read_committed
 from rinkcast.sources.tables import team_game_log
 
 
@@ -89,6 +91,10 @@ def game_row_anomalies(spark, base):
     return Q.game_row_anomalies(_log(spark, base))
 
 
+def team_season_records(spark, base):
+    return Q.team_season_records(MT.dedupe_first_loaded(_log(spark, base)))
+
+
 def dataset_summary(spark, base):
     log = _log(spark, base)
     return Q.dataset_summary(spark, log, FE.build_model_data(log))
@@ -250,8 +256,8 @@ def build_model_data_with_archive(spark, base):
 def run_season_model(spark, base):
     out = work_path(spark, "season")
     C.collect_season(spark, base, f"{out}/collected", strict=True)
-    md = S.model_data_current(spark, base, strict=True)
-    md.write.parquet(f"{out}/model_data")
+    S.rolled_season(read_committed(spark, f"{out}/collected", "team_game")).write.parquet(f"{out}/rolling")
+    pair_rolled_rows(spark.read.parquet(f"{out}/rolling")).write.parquet(f"{out}/model_data")
     return TR.evaluate(spark, spark.read.parquet(f"{out}/model_data"), "script", f"{out}/train").metrics
 
 
@@ -320,14 +326,12 @@ def player_line_totals(spark, base):
 def collect_season(spark, base):
     out = work_path(spark, "collect")
     C.collect_season(spark, base, out, strict=True)
-    from rinkcast.sources.store import read_committed
     return C.ordered(read_committed(spark, out, "team_game"), "game_id", "team_id")
 
 
 def collect_season_lenient(spark, base):
     out = work_path(spark, "collect")
     C.collect_season(spark, base, out, strict=False)
-    from rinkcast.sources.store import read_committed
     return C.ordered(read_committed(spark, out, "team_game"), "game_id", "team_id")
 
 

@@ -159,13 +159,18 @@ def _partials(df: DataFrame, features, label, group, params: dict) -> dict:
     return {g: (t[0], t[1:1 + p], t[1 + p:].reshape(p, p)) for g, t in totals.items()}
 
 
+class NotConverged(RuntimeError):
+    """Raised when a fit stops short of the optimum."""
+
+
 def fit_logistic_groups(train: DataFrame, features, label: str = "home_team_win",
                         balanced: bool = False, group: Column | None = None,
                         max_iter: int = 100, tol: float = 1e-10) -> dict:
     """Fit one model per group in lockstep; every Newton pass serves all groups.
 
     Returns ``{group: LogisticModel or None}``; None marks a group whose rows
-    hold a single class, where the model is undefined.
+    hold a single class, where the model is undefined. Raises ``NotConverged``
+    rather than return a model that isn't the optimum.
     """
     features = list(features)
     group = group if group is not None else F.lit(0)
@@ -194,23 +199,28 @@ def fit_logistic_groups(train: DataFrame, features, label: str = "home_team_win"
     for g, (value, grad, hess) in evaluate({g: s["beta"] for g, s in state.items()}).items():
         state[g].update(value=value, grad=grad, hess=hess, step=np.linalg.solve(hess, grad), scale=1.0)
     active = set(state)
-    for _ in range(max_iter * 8):
-        if not active:
-            break
+    while active:
         candidates = {g: state[g]["beta"] - state[g]["scale"] * state[g]["step"] for g in active}
         results = evaluate(candidates)
         for g in list(active):
             s = state[g]
             value, grad, hess = results[g]
-            if value <= s["value"] + 1e-12 * abs(s["value"]) or s["scale"] < 1e-6:
+            if value <= s["value"] + 1e-12 * abs(s["value"]):
                 moved = float(np.max(np.abs(s["scale"] * s["step"])))
                 s.update(beta=candidates[g], value=value, grad=grad, hess=hess, iters=s["iters"] + 1)
-                if moved < tol or float(np.max(np.abs(grad))) < tol or s["iters"] >= max_iter:
+                if moved < tol or float(np.max(np.abs(grad))) < tol:
                     active.discard(g)
+                elif s["iters"] >= max_iter:
+                    raise NotConverged(f"no optimum after {max_iter} Newton steps")
                 else:
                     s.update(step=np.linalg.solve(hess, grad), scale=1.0)
-            else:
+            elif s["scale"] >= 1e-6:
                 s["scale"] /= 2.0
+            elif float(np.max(np.abs(s["step"]))) < 1e-6:
+                # Rounding hides any further gain: the last accepted point is the optimum.
+                active.discard(g)
+            else:
+                raise NotConverged("the objective doesn't fall along the Newton step")
     for g, s in state.items():
         models[g] = LogisticModel(s["scaler"], s["beta"][1:], float(s["beta"][0]), s["iters"])
     return models

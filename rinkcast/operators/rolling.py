@@ -26,6 +26,7 @@ _HALO = "__halo"
 _TIE = "__tie"
 _POS = "__pos"
 _VALS = "__vals"
+_SPREAD = "__spread"
 
 
 def hot_keys(df: DataFrame, key: str, hot_fraction: float, min_rows: int = 100_000) -> list:
@@ -70,10 +71,11 @@ def prior_rolling_means(
     if hot is None:
         hot = hot_keys(df, key, hot_fraction, min_hot_rows)
     originals = df.columns
-    base = df.withColumns({
-        _TIE: F.xxhash64(*[F.col(c) for c in originals]),
+    base = df.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in originals])).withColumns({
         _CHUNK: (F.when(F.col(key).isin(hot), chunk) if hot else F.lit(None).cast("string")),
         _HALO: F.lit(False),
+        # Rows without a key have no means, so they needn't share a window.
+        _SPREAD: F.when(F.col(key).isNull(), F.col(_TIE)),
     })
     sort_spec = _asc(order)
     # All statistics travel as one array column, so the halo rows stay narrow.
@@ -81,7 +83,7 @@ def prior_rolling_means(
     if hot:
         rows = rows.unionByName(_halo_rows(rows, key, order, longest),
                                 allowMissingColumns=True)
-    part = Window.partitionBy(key, _CHUNK).orderBy(*sort_spec)
+    part = Window.partitionBy(key, _CHUNK, _SPREAD).orderBy(*sort_spec)
     means = {}
     for n in windows:
         frame = part.rowsBetween(-n, -1)

@@ -141,3 +141,11 @@ def test_grouped_auc(spark):
     df = spark.createDataFrame(rows, "fold int, home_team_win int, probability double")
     got = {r["fold"]: r["roc_auc"] for r in M.roc_auc(df, by="fold").collect()}
     assert got[0] == pytest.approx(13 / 18) and got[1] == pytest.approx(1.0)
+
+
+def test_fit_that_stops_short_of_the_optimum_fails(spark):
+    from rinkcast.operators.model import NotConverged, fit_logistic
+
+    rows = [(float(i % 7), float(i % 5), int(i % 3 == 0)) for i in range(60)]
+    with pytest.raises(NotConverged):
+        fit_logistic(spark.createDataFrame(rows, "a double, b double, home_team_win int"), ["a", "b"], max_iter=1)

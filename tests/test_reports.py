@@ -35,3 +35,14 @@ def test_csv_header_mismatch_fails(spark, tmp_path):
     (path / "part.csv").write_text(",".join(names) + "\n" + ",".join([""] * len(names)) + "\n")
     with pytest.raises(Exception):
         read_csv(spark, str(path), TEAM_GAME_LOG_SCHEMA).collect()
+
+
+def test_team_season_records(spark):
+    from rinkcast.plans.quality import team_season_records
+    from tests.helpers import log_rows
+
+    rows = [{"game_id": "199602000100001", "team_id": 1, "wins": 1, "losses": 0, "points": 2, "goals_for": 4, "goals_against": 1},
+            {"game_id": "199602000100002", "team_id": 1, "wins": 0, "losses": 1, "points": 0, "goals_for": 2, "goals_against": None},
+            {"game_id": "199702000100001", "team_id": 1}, {"game_id": "x", "team_id": 2, "points": 1}, {"game_id": "199602000100001"}]
+    found = {(r["team_id"], r["season"]): tuple(r)[2:] for r in team_season_records(log_rows(spark, rows)).collect()}
+    assert found == {(1, "1996_97"): (2, 1, 1, 2, 3), (1, "1997_98"): (1, 0, 0, 0, 0), (2, None): (1, 0, 0, 1, 0)}
