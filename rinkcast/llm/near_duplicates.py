@@ -20,6 +20,12 @@ from rinkcast.session import stash
 
 COLLECTION = 9
 KEY_HASHES = 3
+#: Shingles in a block of classes that one task compares with another block; each class counts for some more.
+BLOCK_WEIGHT, MEMBER_WEIGHT = 1 << 16, 128
+#: Shingles looked at together when sets are compared.
+TERMS = 4096
+#: Tasks over which the members of one home are spread when they are dealt into blocks.
+SALTS = 32
 
 
 def _table_keys(sets: list[np.ndarray]) -> np.ndarray:
@@ -74,56 +80,123 @@ def _describe(docs: DataFrame, words: int, keyed: bool) -> DataFrame:
                            with_id(docs, "n_shingles bigint, class bigint, values array<bigint>"))
 
 
-def _linked_classes(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Components of classes linked through shared tables: (vertex, component), or None.
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (u, v) whose full sets overlap enough."""
+    left = sets.select(F.col("class").alias("u"), F.col("values").alias("a"))
+    right = sets.select(F.col("class").alias("v"), F.col("values").alias("b"))
+    sized = pairs.join(left, "u").join(right, "v").filter(
+        F.least(F.size("a"), F.size("b")) * 100 >= F.greatest(F.size("a"), F.size("b")) * percent)
+    return sized.withColumn("shared", F.size(F.array_intersect("a", "b"))).filter(
+        F.col("shared") * 100 >= (F.size("a") + F.size("b") - F.col("shared")) * percent).select("u", "v")
+
+
+def _homes(live: DataFrame) -> DataFrame:
+    """The home of each class: of the classes it meets, one that shares most tables with others.
 
-    In every round each table names a centre from its rarest component, or
-    several in later rounds; all members outside the centre's component are
-    compared with it, and the centre leaves the table. A table is done when one
-    component is left. So every pair of a table is either compared or already
-    connected, while a round makes no more pairs than there are rows times centres.
-    A first round compares each class with one centre only, the class that shares
-    most tables among those that it meets. In a group of altered copies that is close to
-    the text they come from, so most of the group is connected at little cost.
+    Altered copies of one text nearly all have one home, a class close to that text.
     """
     sizes = live.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     shared = live.join(sizes, "key").groupBy("class").agg(F.sum("size").alias("met"))
     ranked = live.join(shared, "class").select("key", "class", F.struct("met", "class").alias("rank"))
     heads = ranked.groupBy("key").agg(F.max("rank").alias("head"))
-    first = ranked.join(heads, "key").groupBy("class").agg(F.max("head").alias("head")).select(
-        "class", F.col("head.class").alias("centre")).filter("class <> centre")
-    found, labels, slots = None, None, 0
+    return ranked.join(heads, "key").groupBy("class").agg(F.max("head")["class"].alias("home"))
+
+
+def _overlapping(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        classes = table["class"].to_numpy()
+        lists = table["values"].combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        _, term, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sizes)), sizes)[counts[term] > 1]
+        term = (np.cumsum(counts > 1) - 1)[term[counts[term] > 1]]
+        order = np.argsort(term)
+        owner, term = owner[order], term[order]
+        shared = np.zeros((len(sizes), len(sizes)), np.float32)
+        for first in range(0, int(term[-1]) + 1 if len(term) else 0, TERMS):
+            a, b = np.searchsorted(term, [first, first + TERMS])
+            has = np.zeros((len(sizes), TERMS), np.float32)
+            has[owner[a:b], term[a:b] - first] = 1
+            shared += has @ has.T
+        shared = shared.astype(np.int64)
+        linked = shared * 100 >= (sizes[:, None] + sizes - shared) * percent
+        np.fill_diagonal(linked, True)
+        label, before = np.arange(len(sizes)), None
+        while before is None or (label != before).any():
+            before, label = label, np.where(linked, label, len(sizes)).min(axis=1)
+        moved = label != np.arange(len(sizes))
+        return pa.table({"u": classes[moved], "v": classes[label[moved]]})
+    return run
+
+
+def _links_at_home(homes: DataFrame, near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) that connect all overlapping classes of one home.
+
+    ``near`` holds the links of classes with their home itself. Members of a home
+    are dealt into blocks of bounded size, and each task compares two blocks.
+    Pairs of blocks that are linked with the home are connected already and left out.
+    """
+    linked = near.select(F.col("u").alias("class"), F.lit(True).alias("linked"))
+    members = homes.join(linked, "class", "left").join(sets, "class").select(
+        "home", "class", "values", (F.col("linked").isNotNull() | (F.col("class") == F.col("home"))).alias("linked"),
+        F.pmod(F.xxhash64("class"), F.lit(SALTS)).alias("salt"))
+    weight = F.size("values") + MEMBER_WEIGHT
+    blocks = lambda rows: F.ceil(F.sum(F.when(rows, weight).otherwise(0)) / BLOCK_WEIGHT)
+    counts = members.groupBy("home").agg(
+        blocks(~F.col("linked")).alias("apart"), blocks(F.col("linked")).alias("close"),
+        F.count(F.lit(1)).alias("members")).filter("apart > 0 and members > 1").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+    every = F.col("apart") + F.col("close")
+    block = F.when(F.col("linked"), F.col("apart") + F.pmod(F.xxhash64("class"), "close")).otherwise(
+        F.pmod(F.xxhash64("class"), "apart"))
+    others = F.sequence(F.lit(0).cast("bigint"), F.when(F.col("linked"), F.col("apart")).otherwise(every) - 1)
+    dealt = members.join(counts, ["home", "salt"]).withColumn("block", block).withColumn("every", every).select(
+        "home", "class", "values", "block", "every", F.explode(others).alias("other")).filter(
+        "block <> other or every = 1").select(
+        "home", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "class", "values")
+    return dealt.groupBy("home", "first", "second").applyInArrow(_overlapping(percent), "u bigint, v bigint")
+
+
+def _linked_classes(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    """Components of classes linked through shared tables: (vertex, component), or None.
+
+    Classes are compared with their home, then with the others of that home.
+    Few tables hold classes of several homes. Each of those names some classes
+    outside its most common home in every round; they are compared with all
+    members of other homes and components, and leave the table. So every pair of
+    a table is either compared or already connected.
+    """
+    homes = stash(_homes(live), "homes")
+    near = stash(_confirmed(homes.filter("class <> home").toDF("u", "v"), sets, percent), "links")
+    found = stash(near.unionByName(_links_at_home(homes, near, sets, percent)), "links")
+    labels = None if found.isEmpty() else connected_components(found)
+    mixed = live.join(homes, "class").groupBy("key").agg(
+        F.min("home").alias("least"), F.max("home").alias("most")).filter("least < most").select("key")
+    live = stash(live.join(mixed, "key").join(homes, "class"), "tables")
+    slots = 4
     while True:
         state = live.withColumn("component", F.col("class")) if labels is None else live.join(
             labels, live["class"] == labels["vertex"], "left").select(
-            "key", "class", F.coalesce("component", "class").alias("component"))
-        parts = state.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members"))
-        keep = parts.groupBy("key").agg(F.count(F.lit(1)).alias("parts")).filter("parts > 1").select("key")
-        state = stash(state.join(keep, "key").join(parts, ["key", "component"]), "tables") \
-            if slots else state.withColumn("members", F.lit(1))
-        slot = F.pmod(F.xxhash64("class", F.lit(slots)), F.lit(max(1, slots)))
-        centres = state.groupBy("key", slot.alias("slot")).agg(
-            F.min(F.struct("members", "component", "class")).alias("c")).select(
-            "key", F.col("c.class").alias("centre"), F.col("c.component").alias("centre_component"))
-        met = state.join(centres, "key").filter("component <> centre_component") if slots else first
-        pairs = stash(met.select(F.least("class", "centre").alias("u"), F.greatest("class", "centre").alias("v"))
-                      .distinct(), "pairs")
-        if pairs.isEmpty():
+            "key", "class", "home", F.coalesce("component", "class").alias("component"))
+        parts = state.groupBy("key", "home").agg(
+            F.count(F.lit(1)).alias("members"), F.min("component").alias("least"), F.max("component").alias("most"))
+        open_ = parts.groupBy("key").agg(
+            F.max(F.struct("members", "home"))["home"].alias("main"), F.count(F.lit(1)).alias("homes"),
+            F.min("least").alias("least"), F.max("most").alias("most")).filter("homes > 1 and least < most")
+        state = stash(state.join(open_.select("key", "main"), "key"), "tables")
+        if state.isEmpty():
             return labels
-        left = sets.select(F.col("class").alias("u"), F.col("values").alias("a"))
-        right = sets.select(F.col("class").alias("v"), F.col("values").alias("b"))
-        sized = pairs.join(left, "u").join(right, "v").filter(
-            F.least(F.size("a"), F.size("b")) * 100 >= F.greatest(F.size("a"), F.size("b")) * percent)
-        shared = F.size(F.array_intersect("a", "b"))
-        links = stash(sized.withColumn("shared", shared).filter(
-            F.col("shared") * 100 >= (F.size("a") + F.size("b") - F.col("shared")) * percent).select("u", "v"), "links")
+        centres = state.filter("home <> main").groupBy("key", F.pmod(F.xxhash64("class"), F.lit(slots)).alias("slot")).agg(
+            F.min(F.struct("class", "home", "component")).alias("c")).select("key", "c")
+        pairs = state.join(centres, "key").filter("home <> c.home and component <> c.component").select(
+            F.least("class", "c.class").alias("u"), F.greatest("class", "c.class").alias("v")).distinct()
+        links = stash(_confirmed(pairs, sets, percent), "links")
         if not links.isEmpty():
-            found = links if found is None else found.unionByName(links)
+            found = found.unionByName(links)
             labels = connected_components(found)
-        if slots:
-            live = state.select("key", "class").join(
-                centres.select("key", F.col("centre").alias("class")), ["key", "class"], "left_anti")
-        slots = 2 * slots or 1
+        live = state.select("key", "class", "home").join(
+            centres.select("key", F.col("c.class").alias("class")), ["key", "class"], "left_anti")
+        slots *= 4
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from rinkcast.llm import licenses, recurrent
+from rinkcast.llm import near_duplicates as near_duplicates_module
 from rinkcast.llm.bpe import Encoder, encode_texts
 from rinkcast.llm.components import connected_components
 from rinkcast.llm.decontamination import find_leaks
@@ -48,6 +49,31 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(21)} | {k: 100 for k in range(100, 130)}
 
 
+def test_large_group_of_altered_copies_matches_brute_force(spark, monkeypatch):
+    """Copies altered to different degrees, compared over several blocks."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_WEIGHT", 1 << 12)
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(120):
+        words = [f"w{j}" for j in range(100)]
+        for place in rng.choice(100, i % 12, replace=False):
+            words[place] = f"x{rng.integers(40)}"
+        texts.append(words)
+    sets = [set(zip(t, t[1:])) for t in texts]
+    least = list(range(len(sets)))
+    changed = True
+    while changed:
+        changed = False
+        for i, a in enumerate(sets):
+            for j in range(i):
+                if 100 * len(a & sets[j]) >= 80 * len(a | sets[j]) and least[i] != least[j]:
+                    least[i] = least[j] = min(least[i], least[j])
+                    changed = True
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(df, words=2).collect()} == dict(enumerate(least))
+    assert 1 < len(set(least)) < len(least)
+
+
 def test_near_duplicates_match_brute_force(docs, nothing):
     rows = near_duplicates(docs, words=2).collect()
     sets = {}
