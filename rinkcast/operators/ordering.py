@@ -2,8 +2,8 @@
 
 ``Window.orderBy`` with no partition sends every row to a single task. Instead
 the first order column is cut into buckets at sampled boundaries; the bucket is
-a pure function of the key (a binary search written as nested CASE WHEN), so a
-retried task recomputes exactly the same bucket. Rows are numbered within their
+a pure function of the key (a binary search in one sorted array), so a retried
+task recomputes exactly the same bucket. Rows are numbered within their
 bucket, and per-bucket counts, one small row per bucket, give each bucket its
 starting offset.
 """
@@ -34,22 +34,30 @@ def bucket_bounds(df: DataFrame, keys, buckets: int, rows: int | None = None) ->
     return sorted(set(cuts))
 
 
-def bucket_of(keys: list[Column], bounds: list) -> Column:
-    """Number of boundaries <= the key tuple, by binary search (NULL first key last).
+def count_not_above(bounds: Column, key: Column, longest: int = 1 << 30) -> Column:
+    """How many elements of the sorted array ``bounds``, of up to ``longest``, are <= ``key``.
 
-    With several order columns the later ones must not be NULL.
+    A binary search of fixed expression size, however many elements there are.
     """
-    key = keys[0] if len(keys) == 1 else F.struct(*keys)
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(longest.bit_length()))])
 
-    def literal(bound):
-        return F.lit(bound[0]) if len(keys) == 1 else F.struct(*[F.lit(v) for v in bound])
+    def step(below: Column, jump: Column) -> Column:
+        reached = F.get(bounds, below + jump - 1) <= key
+        return F.when((below + jump <= F.size(bounds)) & reached, below + jump).otherwise(below)
+    return F.aggregate(steps, F.lit(0), step)
 
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < literal(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-    return F.when(keys[0].isNull(), F.lit(len(bounds))).otherwise(search(0, len(bounds)))
+
+def bucket_of(keys: list[Column], bounds: list) -> Column:
+    """Number of boundaries <= the key tuple (NULL first key last).
+
+    With several order columns the later ones must not be NULL.
+    """
+    if not bounds:
+        return F.lit(0)
+    tuple_of = lambda values: values[0] if len(keys) == 1 else F.struct(*[v.alias(f"k{i}") for i, v in enumerate(values)])
+    listed = F.array(*[tuple_of([F.lit(v) for v in bound]) for bound in bounds])
+    return F.when(keys[0].isNull(), F.lit(len(bounds))).otherwise(
+        count_not_above(listed, tuple_of(keys), len(bounds)))
 
 
 def row_index(df: DataFrame, order, name: str = "row_index", buckets: int | None = None,

@@ -5,12 +5,12 @@ the row itself, and is NULL unless all N values are present. This keeps the
 current game's outcome out of its own features.
 
 Scale: a plain ``Window.partitionBy(team)`` sends each team to one task, and a
-touring side that plays in every league can hold a large share of all rows. Keys
-above ``hot_fraction`` of the rows are therefore split into contiguous chunks of
-their order (by a prefix of the first order column, which is monotone in text
-order). Each chunk receives a halo: the last ``max(windows)`` rows before it,
-taken from per-chunk tails that a partial ``WindowGroupLimit`` shrinks before
-the shuffle. Ordinary keys keep one window partition each.
+touring side that plays in every league can hold a large share of all rows. So
+every team's rows are split into contiguous chunks of their order. A fixed share
+of rows, chosen by row hash, begin a new chunk, whatever the ids look like and
+however long the log is. Each chunk receives a halo: the last ``max(windows)``
+rows before it, taken from per-chunk tails that a partial ``WindowGroupLimit``
+shrinks before the shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkcast.functions.columns import nan_to_null
+from rinkcast.operators.ordering import count_not_above
 from rinkcast.schemas import ROLLING_STATS, WINDOWS, avg_name
 
 _CHUNK = "__chunk"
@@ -26,15 +27,10 @@ _HALO = "__halo"
 _TIE = "__tie"
 _POS = "__pos"
 _VALS = "__vals"
-_SPREAD = "__spread"
+_STARTS = "__starts"
 
-
-def hot_keys(df: DataFrame, key: str, hot_fraction: float, min_rows: int = 100_000) -> list:
-    """Keys holding more than ``hot_fraction`` of the rows (at most 1 / hot_fraction keys)."""
-    counts = df.groupBy(key).count().filter(F.col(key).isNotNull())
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    limit = max(int(total * hot_fraction), min_rows)
-    return [r[0] for r in counts.filter(F.col("count") > limit).select(key).collect()]
+#: Expected rows in a chunk: one row in so many begins a new one.
+CHUNK_ROWS = 20_000
 
 
 def _asc(order) -> list[Column]:
@@ -51,56 +47,48 @@ def prior_rolling_means(
     windows=WINDOWS,
     key: str = "team_id",
     order=("game_id", "loaded_at"),
-    chunk: Column | None = None,
     name=avg_name,
-    hot_fraction: float = 0.002,
-    min_hot_rows: int = 100_000,
-    hot: list | None = None,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Add ``name(stat, n)`` = mean of ``stat`` over the key's previous ``n`` rows.
 
-    ``order`` lists column names, sorted ascending with nulls last.
-    ``chunk`` must be non-decreasing along ``order`` within a key; by default it
-    is the first 10 characters of the first order column. NaN counts as missing
-    inside windows. Rows with a NULL key get NULL means. Rows tying on the whole
-    order are ranked by a hash of the row so every step sees the same order.
+    ``order`` lists column names, sorted ascending with nulls last. NaN counts as
+    missing inside windows. Rows with a NULL key get NULL means and enter no
+    window. Rows tying on the whole order are ranked by a hash of the row so every
+    step sees the same order. Exact copies of a row share a chunk.
     """
-    if chunk is None:
-        chunk = F.substring(F.col(order[0]), 1, 10)
     longest = max(windows)
-    if hot is None:
-        hot = hot_keys(df, key, hot_fraction, min_hot_rows)
     originals = df.columns
-    base = df.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in originals])).withColumns({
-        _CHUNK: (F.when(F.col(key).isin(hot), chunk) if hot else F.lit(None).cast("string")),
-        _HALO: F.lit(False),
-        # Rows without a key have no means, so they needn't share a window.
-        _SPREAD: F.when(F.col(key).isNull(), F.col(_TIE)),
-    })
-    sort_spec = _asc(order)
+    tied = df.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in originals]))
+    keyed = tied.filter(F.col(key).isNotNull())
+    place = F.struct(*[f(F.col(c)).alias(f"{i}{c}") for c in order for i, f in enumerate((F.isnull, lambda x: x))],
+                     F.col(_TIE))
+    starts = keyed.filter(F.pmod(F.col(_TIE), F.lit(chunk_rows)) == 0).groupBy(key).agg(
+        F.sort_array(F.collect_set(place)).alias(_STARTS))
     # All statistics travel as one array column, so the halo rows stay narrow.
-    rows = base.withColumn(_VALS, F.array(*[nan_to_null(F.col(s).cast("double")) for s in stats]))
-    if hot:
-        rows = rows.unionByName(_halo_rows(rows, key, order, longest),
-                                allowMissingColumns=True)
-    part = Window.partitionBy(key, _CHUNK, _SPREAD).orderBy(*sort_spec)
+    base = keyed.join(starts, key, "left").withColumns({
+        _CHUNK: F.when(F.col(_STARTS).isNotNull(), count_not_above(F.col(_STARTS), place)),
+        _HALO: F.lit(False),
+        _VALS: F.array(*[nan_to_null(F.col(s).cast("double")) for s in stats]),
+    }).drop(_STARTS)
+    rows = base.unionByName(_halo_rows(base, key, order, longest), allowMissingColumns=True)
+    part = Window.partitionBy(key, _CHUNK).orderBy(*_asc(order))
     means = {}
     for n in windows:
         frame = part.rowsBetween(-n, -1)
         for j, s in enumerate(stats):
             v = F.col(_VALS)[j]
-            means[name(s, n)] = F.when(
-                F.col(key).isNotNull() & (F.count(v).over(frame) == n), F.avg(v).over(frame))
-    out = rows.withColumns(means).filter(~F.col(_HALO))
-    return out.select(*originals, *[name(s, n) for n in windows for s in stats])
+            means[name(s, n)] = F.when(F.count(v).over(frame) == n, F.avg(v).over(frame))
+    out = rows.withColumns(means).filter(~F.col(_HALO)).select(*originals, *means)
+    return out.unionByName(df.filter(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def _halo_rows(rows: DataFrame, key, order, longest) -> DataFrame:
-    """For every chunk of a hot key, the ``longest`` rows just before it, tagged as halo."""
+    """For every chunk of a split key, the ``longest`` rows just before it, tagged as halo."""
     keep = [key, _CHUNK, _TIE, *order, _VALS]
-    hot_rows = rows.filter(F.col(_CHUNK).isNotNull()).select(*keep)
+    split_rows = rows.filter(F.col(_CHUNK).isNotNull()).select(*keep)
     by_chunk_desc = Window.partitionBy(key, _CHUNK).orderBy(*_desc(order))
-    tails = (hot_rows.withColumn("__rn", F.row_number().over(by_chunk_desc))
+    tails = (split_rows.withColumn("__rn", F.row_number().over(by_chunk_desc))
              .filter(F.col("__rn") <= longest).drop("__rn"))
     # Position of every tail row in its key's order; the tails are small.
     tails = tails.withColumn(

@@ -26,10 +26,9 @@ IDENTITY = ["game_id", "game_date", "team_id", "team_name"]
 GAME_ORDER = ("game_id", "loaded_at")
 
 
-def rolling_full(log: DataFrame, order=GAME_ORDER, chunk=None) -> DataFrame:
+def rolling_full(log: DataFrame, order=GAME_ORDER) -> DataFrame:
     """Every log row with all its columns plus ``<stat>_rolling_N`` prior means."""
-    return prior_rolling_means(log, ROLLING_STATS, WINDOWS, "team_id", order,
-                               chunk=chunk, name=rolling_name)
+    return prior_rolling_means(log, ROLLING_STATS, WINDOWS, "team_id", order, name=rolling_name)
 
 
 def rolling_export(full: DataFrame) -> DataFrame:
@@ -54,9 +53,8 @@ def rolling_full_table(log: DataFrame) -> DataFrame:
 
 def prior_rolling_means_by_date(log: DataFrame) -> DataFrame:
     """As ``build_rolling_features`` but ordered by game date, undated rows last."""
-    chunk = F.coalesce(F.date_format("game_date", "yyyy-MM"), F.lit("~"))
     return prior_rolling_means(log, ROLLING_STATS, WINDOWS, "team_id",
-                               ("game_date", "game_id", "loaded_at"), chunk=chunk).select(
+                               ("game_date", "game_id", "loaded_at")).select(
         *IDENTITY, *avg_columns())
 
 

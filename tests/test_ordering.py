@@ -1,6 +1,6 @@
 import random
 
-from rinkcast.operators.ordering import expanding_folds, fold_plan, row_index, train_rows
+from rinkcast.operators.ordering import bucket_of, expanding_folds, fold_plan, row_index, train_rows
 
 
 def test_row_index_is_exact_position(spark):
@@ -10,6 +10,13 @@ def test_row_index_is_exact_position(spark):
     assert got == {k: i for i, k in enumerate(sorted(keys))}
 
 
+def test_thousands_of_buckets(spark):
+    bounds = [(f"{i:05d}", i % 3) for i in range(1, 12000, 4)]
+    df = spark.createDataFrame([(f"{i:05d}", i % 3) for i in range(12001)] + [(None, 0)], "k string, n int")
+    found = df.select("k", bucket_of([df["k"], df["n"]], bounds).alias("bucket")).collect()
+    assert [r["bucket"] for r in found] == [(i + 3) // 4 for i in range(12001)] + [len(bounds)]
+
+
 def test_row_index_empty(spark):
     df = spark.createDataFrame([], "k string")
     assert row_index(df, ["k"]).count() == 0

@@ -14,7 +14,7 @@ def _one_team(spark, values, column="goals_for"):
 
 
 def _means(spark, df, stat):
-    out = prior_rolling_means(df, [stat], (5, 10), hot=[]).orderBy("game_id").collect()
+    out = prior_rolling_means(df, [stat], (5, 10)).orderBy("game_id").collect()
     return [r[f"{stat}_avg5"] for r in out], [r[f"{stat}_avg10"] for r in out]
 
 
@@ -42,7 +42,7 @@ def test_nan_counts_as_missing(spark):
 def test_text_order_of_ids(spark):
     df = log_rows(spark, [{"game_id": "9", "team_id": 1, "goals_for": 1}, {"game_id": "10", "team_id": 1, "goals_for": 2}]
                   + [{"game_id": f"2{i}", "team_id": 1, "goals_for": 0} for i in range(5)])
-    out = prior_rolling_means(df, ["goals_for"], (5,), hot=[])
+    out = prior_rolling_means(df, ["goals_for"], (5,))
     # Text order is 10, 20, 21, 22, 23, 24, 9: game 24 sees 10 and 20-23, and 9 comes last.
     rows = {r["game_id"]: r["goals_for_avg5"] for r in out.collect()}
     assert rows["24"] == pytest.approx(2 / 5)
@@ -51,23 +51,23 @@ def test_text_order_of_ids(spark):
 
 def test_null_team_gets_null_means(spark):
     df = log_rows(spark, [{"game_id": f"g{i:02d}", "team_id": None, "goals_for": i} for i in range(12)])
-    out = prior_rolling_means(df, ["goals_for"], (5,), hot=[]).collect()
+    out = prior_rolling_means(df, ["goals_for"], (5,)).collect()
     assert all(r["goals_for_avg5"] is None for r in out)
 
 
 def test_later_rows_never_change_earlier_means(spark):
     base = _one_team(spark, list(range(1, 15)))
     changed = base.withColumn("goals_for", F.when(F.col("game_id") == "202002000000012", 99).otherwise(F.col("goals_for")))
-    a = prior_rolling_means(base, ["goals_for"], (5,), hot=[]).orderBy("game_id").collect()
-    b = prior_rolling_means(changed, ["goals_for"], (5,), hot=[]).orderBy("game_id").collect()
+    a = prior_rolling_means(base, ["goals_for"], (5,)).orderBy("game_id").collect()
+    b = prior_rolling_means(changed, ["goals_for"], (5,)).orderBy("game_id").collect()
     assert [r["goals_for_avg5"] for r in a[:12]] == [r["goals_for_avg5"] for r in b[:12]]
 
 
-def test_hot_key_split_matches_single_partition(spark, sf001):
+def test_teams_split_into_many_chunks_match_single_partitions(spark, sf001):
     log = spark.read.parquet(f"{sf001}/team_game_log.parquet")
-    plain = prior_rolling_means(log, hot=[]).toPandas()
-    split = prior_rolling_means(log, hot=[99, 1000]).toPandas()
-    assert_same_rows(plain, split)
+    whole = prior_rolling_means(log, chunk_rows=1 << 62).toPandas()
+    split = prior_rolling_means(log, chunk_rows=7).toPandas()
+    assert_same_rows(whole, split)
 
 
 def test_rolling_features_match_sql(spark, sf001):
