@@ -68,7 +68,7 @@ def test_swapping_sides_negates_differences(spark):
     a = FE.build_model_data(log).filter("game_id = 'g11'").first()
     from rinkcast.operators.pairing import pair_rolled_rows
     from rinkcast.operators.rolling import prior_rolling_means
-    b = pair_rolled_rows(prior_rolling_means(flipped, hot=[]).drop("__r").join(
+    b = pair_rolled_rows(prior_rolling_means(flipped).drop("__r").join(
         flipped.select("game_id", "team_id", "__r"), ["game_id", "team_id"]), ("__r", "team_id")) \
         .filter("game_id = 'g11'").first()
     assert a["matchup_goals_for_avg5"] == -b["matchup_goals_for_avg5"]
