@@ -2,8 +2,7 @@
 
 Strict collection validates first and writes nothing when a needed response's
 final attempt failed; lenient collection uses each key's current usable
-response and skips the rest. Responses are joined to the schedule before their
-bodies are parsed, so only needed bodies are unpacked.
+response and skips the rest.
 """
 
 from __future__ import annotations
@@ -33,8 +32,8 @@ def season_pages(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_
     return I.pages_between(current_of(spark, base, "schedule_responses"), start, end)
 
 
-def schedule(spark: SparkSession, base: str) -> DataFrame:
-    return I.flatten_schedule(season_pages(spark, base))
+def schedule(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    return I.flatten_schedule(season_pages(spark, base, start, end))
 
 
 def merge_team_game(team: DataFrame, totals: DataFrame) -> DataFrame:
@@ -47,7 +46,8 @@ def ordered(df: DataFrame, *keys: str) -> DataFrame:
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 
-def collect_lenient(spark: SparkSession, base: str, store: bool = False) -> dict[str, DataFrame]:
+def collect_lenient(spark: SparkSession, base: str, store: bool = False,
+                    start=SEASON_START, end=SEASON_END) -> dict[str, DataFrame]:
     """The four collection tables from current usable responses, skipping the rest.
 
     With ``store``, each step is written once to the shared checkpoint folder
@@ -56,7 +56,7 @@ def collect_lenient(spark: SparkSession, base: str, store: bool = False) -> dict
     def keep(df: DataFrame, label: str) -> DataFrame:
         return stash(df, label) if store else df
 
-    sched = keep(schedule(spark, base), "schedule")
+    sched = keep(schedule(spark, base, start, end), "schedule")
     team = keep(I.team_summaries(sched, current_of(spark, base, "summary_responses")), "team_gamelog")
     totals = keep(I.boxscore_team_totals(sched, current_of(spark, base, "boxscore_responses")),
                   "team_from_players")
@@ -64,12 +64,12 @@ def collect_lenient(spark: SparkSession, base: str, store: bool = False) -> dict
             "team_game": merge_team_game(team, totals)}
 
 
-def validate_strict(spark: SparkSession, base: str) -> DataFrame:
+def validate_strict(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END) -> DataFrame:
     """Fail unless every in-range page and every scheduled game's summary and
     boxscore have a usable final attempt; returns the schedule."""
     day = F.try_to_date(F.col("request_key"), "yyyy-MM-dd")
-    in_range = day.isNotNull() & (day >= F.lit(SEASON_START).cast("date")) & \
-        (day <= F.lit(SEASON_END).cast("date"))
+    in_range = day.isNotNull() & (day >= F.lit(start).cast("date")) & \
+        (day <= F.lit(end).cast("date"))
     pages = strict_pages(spark, base, "schedule_responses", in_range)
     sched = I.flatten_schedule(pages)
     for table in ("summary_responses", "boxscore_responses"):
@@ -83,17 +83,22 @@ def validate_strict(spark: SparkSession, base: str) -> DataFrame:
     return sched
 
 
-def collect_strict(spark: SparkSession, base: str, store: bool = False) -> dict[str, DataFrame]:
+def collect_strict(spark: SparkSession, base: str, store: bool = False,
+                   start=SEASON_START, end=SEASON_END) -> dict[str, DataFrame]:
     """As ``collect_lenient`` after strict validation (current = last attempt then)."""
-    validate_strict(spark, base)
-    return collect_lenient(spark, base, store)
+    validate_strict(spark, base, start, end)
+    return collect_lenient(spark, base, store, start, end)
 
 
 def collect_season(spark: SparkSession, base: str, output: str | None = None,
-                   strict: bool = True) -> DataFrame:
-    """Collect the season; with ``output``, write the four tables as one committed set."""
+                   strict: bool = True, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """Collect the games on schedule pages requested for ``start`` to ``end``, both included.
+
+    With ``output``, write the four tables as one committed set.
+    """
     store = output is not None
-    tables = collect_strict(spark, base, store) if strict else collect_lenient(spark, base, store)
+    collect = collect_strict if strict else collect_lenient
+    tables = collect(spark, base, store, start, end)
     if output:
         commit_tables(output, tables)
     return ordered(tables["team_game"], "game_id", "team_id")
