@@ -23,8 +23,8 @@ from rinkcast.session import stash
 END_WORD = np.uint64(1)
 #: Words whose counts every task knows.
 FREQUENT = 65_536
-#: The network learns from about this many training texts, or from one in ``SHARE`` if those are more.
-ALL_TEXTS, SHARE, ROUNDS = 8_000, 32, 2
+#: Passes of the network over all training texts.
+ROUNDS = 2
 
 
 def _tokens(column: pa.Array):
@@ -99,7 +99,7 @@ def _learned(shared):
         model, network = shared.value
         streams = [model.encode(words, tail) for batch in batches for _, _, words, tail, _ in _tokens(batch.column(0))]
         stream = np.concatenate(streams) if streams else np.empty(0, np.int64)
-        if len(stream) >= R.WINDOW:
+        if len(stream):
             yield vector_rows(np.append(R.trained(network, stream).astype(np.float64), 1.0)[None] * len(stream))
     return run
 
@@ -108,9 +108,8 @@ def train_language_model(texts: DataFrame, text_col: str = "text") -> LanguageMo
     """Count all words of ``texts`` and train the network on them.
 
     The network is trained in rounds: each task makes a pass over its texts from the
-    common parameters, and the results are averaged by their number of words. It learns from
-    about 8,000 texts chosen by a hash, or one in 32 if those are more, so the number
-    of words it sees grows with a large input. NULL texts count as empty.
+    common parameters, and the results are averaged by their number of words. Every
+    training text is read in every round. NULL texts count as empty.
     """
     spark = texts.sparkSession
     rows = texts.select(F.col(text_col).cast("string").alias("text"))
@@ -135,11 +134,9 @@ def train_language_model(texts: DataFrame, text_col: str = "text") -> LanguageMo
     order = np.argsort(words)
     network = R.initial(head, sizes[0])
     model = LanguageModel(None, words[order], n[order], targets[order], np.log10(sizes.sum(axis=0) + 1), total, distinct, network)
-    share = max(1, min(SHARE, rows.count() // ALL_TEXTS))
-    sample = stash(rows.filter(F.pmod(F.xxhash64("text"), F.lit(share)) == 0), "sample")
     for _ in range(ROUNDS):
         shared = spark.sparkContext.broadcast((model, network))
-        found = summed(sample.mapInArrow(_learned(shared), SCHEMA), (1, R.PARAMETERS + 1))[0]
+        found = summed(rows.mapInArrow(_learned(shared), SCHEMA), (1, R.PARAMETERS + 1))[0]
         if found[-1]:
             network = (found[:-1] / found[-1]).astype(np.float32)
     model.counts, model.network = counts, network

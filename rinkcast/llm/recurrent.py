@@ -51,7 +51,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _step(p: dict, inputs: np.ndarray, state: np.ndarray):
     """The next state, and what backpropagation needs."""
     x, u = p["input"][inputs], state @ p["state"]
-    gates = 1 / (1 + np.exp(-np.clip(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN], -30, 30)))
+    gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN]))
     keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
     new = np.tanh(x[:, 2 * HIDDEN:] + reset * u[:, 2 * HIDDEN:])
     return new + keep * (state - new), (keep, reset, new, u[:, 2 * HIDDEN:])
@@ -69,16 +69,22 @@ def _outputs(p: dict, states: np.ndarray, targets: np.ndarray, grads: dict | Non
         slope = chance @ p["class"].T
     order = np.argsort(classes, kind="stable")
     bounds = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
-    for k in np.flatnonzero(np.diff(bounds)):
-        own = order[bounds[k]:bounds[k + 1]]
-        words, local = targets[own] % HEAD_SIZE, np.arange(len(own))
-        inner = _softmax(states[own] @ p["word"][k] + p["word_bias"][k])
-        logs[own] += np.log(inner[local, words] + 1e-30)
-        if grads is not None:
-            inner[local, words] -= 1
-            grads["word"][k] += states[own].T @ inner
-            grads["word_bias"][k] += inner.sum(axis=0)
-            slope[own] += inner @ p["word"][k].T
+    own = order[:bounds[-1]]
+    groups = [(k, slice(bounds[k], bounds[k + 1])) for k in np.flatnonzero(np.diff(bounds))]
+    held, words, local = states[own], targets[own] % HEAD_SIZE, np.arange(len(own))
+    inner = p["word_bias"][classes[own]]
+    for k, part in groups:
+        inner[part] += held[part] @ p["word"][k]
+    inner = _softmax(inner)
+    logs[own] += np.log(inner[local, words] + 1e-30)
+    if grads is not None:
+        inner[local, words] -= 1
+        back = np.empty_like(held)
+        for k, part in groups:
+            grads["word"][k] += held[part].T @ inner[part]
+            grads["word_bias"][k] += inner[part].sum(axis=0)
+            back[part] = inner[part] @ p["word"][k].T
+        slope[own] += back
     return logs, slope
 
 
@@ -97,17 +103,23 @@ def gradient(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: n
         states.append(state)
     logs, outer = _outputs(p, np.concatenate(states), targets.ravel(), g)
     outer, back = outer.reshape(len(inputs), -1, HIDDEN), np.zeros_like(state)
+    before, keep, reset, new, inner = (np.stack(x) for x in zip(*held))
+    by_new, by_keep, by_reset = (1 - keep) * (1 - new ** 2), (before - new) * keep * (1 - keep), inner * reset * (1 - reset)
+    by_input = np.empty((*inputs.shape, 3 * HIDDEN), flat.dtype)
+    by_state, carried, turned = np.empty_like(by_input), inputs != END, p["state"].T.copy()
     for t in range(len(inputs) - 1, -1, -1):
-        before, keep, reset, new, inner = held[t]
         back = back + outer[t]
-        d_new = back * (1 - keep) * (1 - new ** 2)
-        d_keep = back * (before - new) * keep * (1 - keep)
-        d_reset = d_new * inner * reset * (1 - reset)
-        by_input = np.concatenate([d_keep, d_reset, d_new], axis=1)
-        by_state = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-        np.add.at(g["input"], inputs[t], by_input)
-        g["state"] += before.T @ by_state
-        back = (back * keep + by_state @ p["state"].T) * (inputs[t] != END)[:, None]
+        d_new = back * by_new[t]
+        by_state[t, :, :HIDDEN] = back * by_keep[t]
+        by_state[t, :, HIDDEN:2 * HIDDEN] = d_new * by_reset[t]
+        by_state[t, :, 2 * HIDDEN:] = d_new * reset[t]
+        by_input[t, :, 2 * HIDDEN:] = d_new
+        back = (back * keep[t] + by_state[t] @ turned) * carried[t][:, None]
+    by_input[:, :, :2 * HIDDEN] = by_state[:, :, :2 * HIDDEN]
+    g["state"] += before.reshape(-1, HIDDEN).T @ by_state.reshape(-1, 3 * HIDDEN)
+    order = np.argsort(inputs, axis=None, kind="stable")
+    words, starts = np.unique(inputs.ravel()[order], return_index=True)
+    g["input"][words] = np.add.reduceat(by_input.reshape(-1, 3 * HIDDEN)[order], starts)
     return -float(logs.sum()), slopes, state
 
 
@@ -115,11 +127,11 @@ def trained(flat: np.ndarray, stream: np.ndarray) -> np.ndarray:
     """Parameters after one pass over a stream of targets, by Adam steps.
 
     The stream is cut into lanes that run side by side, each carrying its state
-    from window to window.
+    from window to window. The last lane is filled up from the stream's beginning.
     """
     lanes = max(1, min(LANES, len(stream) // WINDOW))
-    length = len(stream) // lanes
-    targets = stream[:lanes * length].reshape(lanes, length).T
+    length = -(-len(stream) // lanes)
+    targets = np.resize(stream, (lanes, length)).T
     inputs = np.concatenate([np.full((1, lanes), END, targets.dtype), targets[:-1]])
     flat, first, second = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
     state = np.zeros((lanes, HIDDEN), np.float32)
@@ -127,9 +139,18 @@ def trained(flat: np.ndarray, stream: np.ndarray) -> np.ndarray:
         part = slice(at, at + WINDOW)
         _, slope, state = gradient(flat, inputs[part], targets[part], state)
         slope /= targets[part].size
-        first += 0.1 * (slope - first)
-        second += 0.01 * (slope ** 2 - second)
-        flat -= RATE * (first / (1 - 0.9 ** count)) / (np.sqrt(second / (1 - 0.99 ** count)) + 1e-6)
+        first *= 0.9
+        first += 0.1 * slope
+        slope *= slope
+        slope *= 0.01
+        second *= 0.99
+        second += slope
+        scale = np.sqrt(second, out=slope)
+        scale *= (1 - 0.99 ** count) ** -0.5
+        scale += 1e-6
+        np.divide(first, scale, out=scale)
+        scale *= RATE / (1 - 0.9 ** count)
+        flat -= scale
     return flat
 
 

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rinkcast.llm import licenses, recurrent
 from rinkcast.llm import near_duplicates as near_duplicates_module
@@ -136,6 +137,17 @@ def test_likelihoods(spark, docs):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
+def test_network_learns_from_every_text_of_a_large_table(spark):
+    """Texts of the same words in different orders: only the network can tell which word follows."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.permutation(list("abcdefghijkl"))) for _ in range(6)]
+    pick = F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % len(texts) + 1).cast("int"))
+    model = train_language_model(spark.range(0, 18_000, 1, 2).select(pick.alias("text")))
+    tried = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    gains = [r["score"] - r["base_score"] for r in score_texts(tried, model).collect()]
+    assert min(gains) > 0.7 * max(gains) > 0
+
+
 def test_network_slopes_match_differences():
     rng = np.random.default_rng(0)
     flat = recurrent.initial(rng.random(recurrent.HEAD) * 100, rng.random(recurrent.TAIL_CLASSES)).astype(float)
