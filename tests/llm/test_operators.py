@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -245,3 +246,15 @@ def test_licenses(spark, docs):
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["license"]) for r in found} == {(i, n) for i, (n, _) in enumerate(licenses.NOTICES)}
     assert licenses.find_licenses(docs).count() == 0
+
+
+def test_licenses_by_version_and_full_text(spark):
+    text = lambda name: (files("rinkcast.llm") / "license_texts" / f"{name}.txt").read_text("utf-8").split()
+    tried = {"GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+             "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+             "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.", "All-rights-reserved": "All rights reserved.",
+             "LGPL-2.1": "Released under the GNU Lesser General Public License, version 2.1.",
+             "MPL-2.0": " ".join(text("MPL-2.0")[900:1000]), "ISC": " ".join(text("ISC")), "Apache-2.0": " ".join(text("Apache-2.0")[300:400])}
+    rows = [(name, words(i, 70) + "\n" + t + " " + words(i, 40)) for i, (name, t) in enumerate(tried.items())]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted((name, name) for name in tried)
