@@ -13,7 +13,6 @@ from rinkcast.llm.grams import gram_codes, letter_bytes
 from rinkcast.llm.words import text_bytes, with_id
 
 SIZES, BITS = (4, 5, 6), 18
-FEATURES = 512
 SAMPLE = 20_000
 
 
@@ -49,36 +48,63 @@ def _counted(batches):
                                       "counts": [counts[0].tobytes(), counts[1].tobytes()]})
 
 
-def _chosen(places: np.ndarray):
+def _listed(batches):
+    for batch in batches:
+        found = list(_features(batch.column(1)))
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        codes = np.concatenate([np.empty(0, np.int32), *found]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(codes))], names=["label", "features"])
+
+
+def _sloped(shared):
+    """Logistic loss of one partition and its slope by n-gram, the intercept last."""
     def run(batches):
+        weights, loss, slope = shared.value, 0.0, np.zeros((1 << BITS) + 1)
         for batch in batches:
-            found = [np.sort(k[k >= 0]).tolist() for k in (places[codes] for codes in _features(batch.column(1)))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["label", "features"])
+            labels, codes = batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy()
+            rows = np.repeat(np.arange(len(labels)), np.diff(batch.column(1).offsets.to_numpy()))
+            margins = np.bincount(rows, weights[codes], len(labels)) + weights[-1]
+            loss += float((np.logaddexp(0, margins) - labels * margins).sum())
+            off = 1 / (1 + np.exp(-np.clip(margins, -40, 40))) - labels
+            slope[:-1] += np.bincount(codes, off[rows], 1 << BITS)
+            slope[-1] += off.sum()
+        yield pa.RecordBatch.from_pydict({"loss": [loss], "slope": [slope.tobytes()]})
     return run
 
 
-def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by Newton's method; the intercept isn't penalised."""
-    known = np.column_stack([features, np.ones(len(features), features.dtype)])
-    penalty = np.append(np.full(features.shape[1], ridge), 1e-6)
-    weights = np.zeros(known.shape[1])
-    for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(known @ weights, -30, 30)))
-        slope = known.T @ (chance - labels) + penalty * weights
-        spread = known.T @ (known * (chance * (1 - chance))[:, None].astype(known.dtype))
-        step = np.linalg.solve(spread.astype(float) + np.diag(penalty), slope)
-        weights -= step * min(1.0, 5 / max(1e-12, np.abs(step).max()))
-        if np.abs(step).max() < 1e-4:
+def _minimum(loss, start: np.ndarray, most: int = 60) -> np.ndarray:
+    """Minimise a smooth convex function, given with its slope, by L-BFGS."""
+    at, (value, slope), pairs = start, loss(start), []
+    for _ in range(most):
+        step, scales = -slope, []
+        for s, y in reversed(pairs):
+            scales.append((s @ step) / (s @ y))
+            step = step - scales[-1] * y
+        step = step * ((pairs[-1][0] @ pairs[-1][1]) / (pairs[-1][1] @ pairs[-1][1]) if pairs else 1 / max(1e-12, np.linalg.norm(slope)))
+        for (s, y), scale in zip(pairs, reversed(scales)):
+            step = step + (scale - (y @ step) / (s @ y)) * s
+        size, down = 1.0, slope @ step
+        new, new_slope = loss(at + step)
+        while new > value + 1e-4 * size * down and size > 1e-6:
+            size /= 4
+            new, new_slope = loss(at + size * step)
+        if new >= value:
+            break
+        if size * step @ (new_slope - slope) > 0:
+            pairs = [*pairs[-9:], (size * step, new_slope - slope)]
+        done = value - new < 1e-4 * value
+        at, value, slope = at + size * step, new, new_slope
+        if done:
             break
-    return weights[:-1], float(weights[-1])
+    return at
 
 
 def train_toxicity(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text", most: int = SAMPLE) -> ToxicityModel:
     """Fit the classifier on about ``most`` labelled texts, chosen by a hash of the text.
 
     Rows whose label is neither 0 nor 1 are left out; a NULL text counts as empty.
-    Log-count ratios come from the documents of each class that hold an n-gram. The
-    512 n-grams that tell the classes apart best get a weight each. With one class
+    Log-count ratios come from the documents of each class that hold an n-gram. Every
+    n-gram of these texts gets a weight, by ridge logistic regression. With one class
     only, or no rows, every text gets that class's smoothed share as its score.
     """
     rows = labelled.select(F.col(label_col).cast("int").alias("label"),
@@ -94,22 +120,23 @@ def train_toxicity(labelled: DataFrame, label_col: str = "toxic", text_col: str
             return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log((docs[1] + 0.5) / (docs[0] + 9.5))))
         rates = (counts + 0.5) / (docs[:, None] + 1)
         ratio = np.log(rates[1] / rates[0])
-        together = (counts.sum(axis=0) + 0.5) / (docs.sum() + 1)
-        gain = sum(docs[k] * (rates[k] * np.log(rates[k] / together) + (1 - rates[k]) * np.log((1 - rates[k]) / (1 - together)))
-                   for k in (0, 1))
-        picked = np.argsort(-gain, kind="stable")[:FEATURES]
-        places = np.full(1 << BITS, -1, np.int32)
-        places[picked] = np.arange(len(picked))
-        held = sample.mapInArrow(_chosen(places), "label int, features array<int>").toPandas()
+        held = sample.mapInArrow(_listed, "label int, features array<int>").persist()
+        scale, ridge = np.append(ratio, 1.0), np.append(np.full(1 << BITS, 0.1), 1e-6)
+
+        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            shared = labelled.sparkSession.sparkContext.broadcast(weights * scale)
+            parts = held.mapInArrow(_sloped(shared), "loss double, slope binary").collect()
+            shared.unpersist()
+            slope = sum(np.frombuffer(r["slope"]) for r in parts)
+            return sum(r["loss"] for r in parts) + float(ridge @ weights ** 2) / 2, slope * scale + ridge * weights
+
+        try:
+            fitted = _minimum(loss, np.zeros((1 << BITS) + 1)) * scale
+        finally:
+            held.unpersist()
     finally:
         sample.unpersist()
-    features = np.zeros((len(held), len(picked)), np.float32)
-    for row, found in zip(features, held["features"]):
-        row[found] = ratio[picked][found]
-    fitted, bias = _logistic(features, held["label"].to_numpy(float))
-    weights = np.zeros(1 << BITS, np.float32)
-    weights[picked] = fitted * ratio[picked]
-    return ToxicityModel(weights, bias)
+    return ToxicityModel(fitted[:-1].astype(np.float32), float(fitted[-1]))
 
 
 def _scored(model: ToxicityModel):

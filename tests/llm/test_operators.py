@@ -212,6 +212,16 @@ def test_toxicity(spark, nothing):
     assert 0 <= score_toxicity(table, train_toxicity(nothing.selectExpr("text", "1 as toxic"))).first()["score"] <= 1
 
 
+def test_toxicity_with_hundreds_of_marking_words(spark):
+    # Made-up marking words; each toxic text holds one of them.
+    rng = np.random.default_rng(8)
+    marks = ["".join(rng.choice(list("ghijklmnopqrstuvwxyz"), 9)) for _ in range(300)]
+    rows = [(i, words(i, 30) + (f" {marks[i // 2 % 300]} " if i % 2 else " ") + words(i + 9000, 10), i % 2) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = score_toxicity(table, train_toxicity(table.filter("doc_id < 2400")), threshold=0.5).filter("doc_id >= 2400").collect()
+    assert np.mean([r["predicted"] == r["doc_id"] % 2 for r in found]) > 0.97
+
+
 def test_bpe_matches_the_tokenizers_library(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
