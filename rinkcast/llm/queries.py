@@ -14,6 +14,7 @@ from rinkcast.llm import languages as LA
 from rinkcast.llm import licenses as LI
 from rinkcast.llm import likelihood as LM
 from rinkcast.llm import near_duplicates as ND
+from rinkcast.llm import personal as PE
 from rinkcast.llm import secrets as SE
 from rinkcast.llm import shards as SH
 from rinkcast.llm import toxicity as TO
@@ -87,3 +88,12 @@ def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     found = LM.score_texts(docs, LM.train_language_model(docs.filter(~held_out(7, 2))))
     return found.withColumn("held_out", held_out(7, 2)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the first four kinds' spans, and all spans."""
+    found = PE.find_personal_data(read_table(spark, base, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == PE.KINDS.index(kind))).cast("bigint")
+    common = F.filter("spans", lambda x: x["kind"] < 4)
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in PE.KINDS[:4]],
+                        F.sha2(PE.listed_spans(common), 256).alias("base_sha256"), PE.listed_spans(F.col("spans")).alias("spans"))
