@@ -304,19 +304,15 @@ def flatten_standings_teams(spark, base):
 
 
 def flatten_team_summaries(spark, base):
-    from rinkcast.sources.responses import current_of
-    return I.team_summaries(C.schedule(spark, base), current_of(spark, base, "summary_responses"))
+    return I.team_summaries(C.schedule(spark, base), C.summaries(spark, base))
 
 
 def boxscore_team_totals(spark, base):
-    from rinkcast.sources.responses import current_of
-    return I.boxscore_team_totals(C.schedule(spark, base), current_of(spark, base, "boxscore_responses"))
+    return I.boxscore_team_totals(C.schedule(spark, base), C.boxscores(spark, base))
 
 
 def flatten_player_lines(spark, base):
-    from rinkcast.sources.responses import current_of
-    return I.flatten_player_lines(I.flatten_schedule_detail(C.season_pages(spark, base)),
-                                  current_of(spark, base, "boxscore_responses"))
+    return C.player_lines(spark, base)
 
 
 def player_line_totals(spark, base):

@@ -17,7 +17,6 @@ from rinkcast.functions.json import (
     as_date,
     field,
     is_object,
-    node,
     parse_object,
 )
 from rinkcast.schemas import BOXSCORE_TOTALS, POSITION_GROUPS, SIDES, SUMMARY_FIELDS
@@ -160,67 +159,57 @@ def flatten_standings_teams(standings: DataFrame) -> DataFrame:
         .alias("team_abbrev"))
 
 
-def summary_entries(summaries: DataFrame) -> DataFrame:
-    """One row per JSON object in ``body.data``: position plus the 14 team columns."""
-    parsed = summaries.withColumn("__v", parse_object(F.col("body")))
-    rows = parsed.select("*", F.posexplode(array_at(F.col("__v"), "$.data")).alias("entry_pos", "e"))
-    rows = rows.filter(is_object(F.col("e")))
-    return rows.withColumns({col: field(F.col("e"), f"$.{src}", typ) for src, col, typ in SUMMARY_FIELDS}) \
-        .drop("__v", "e")
+def summary_entries(parsed: Column, dedupe: bool = True) -> Column:
+    """The JSON objects in ``data`` of a parsed summary, as an array of structs of the 14 team columns.
 
+    With ``dedupe``, only a team's first entry stays; entries without a team id count as one team.
+    """
+    entries = F.transform(F.filter(array_at(parsed, "$.data"), is_object), lambda e: F.struct(
+        *[field(e, f"$.{src}", typ).alias(col) for src, col, typ in SUMMARY_FIELDS]))
+    if not dedupe:
+        return entries
 
-def first_per_team(entries: DataFrame) -> DataFrame:
-    """Keep the first entry per (game_id, team_id) in data order; NULL ids form one group."""
-    cols = [c for _, c, _ in SUMMARY_FIELDS if c != "team_id"]
-    other = [c for c in entries.columns if c not in ("game_id", "team_id", "entry_pos", *cols)]
-    first = entries.groupBy("game_id", "team_id").agg(
-        F.min_by(F.struct(*cols, *other), F.col("entry_pos")).alias("__f"))
-    return first.select("game_id", "team_id", *[F.col(f"__f.{c}").alias(c) for c in cols + other])
+    def unseen(kept: Column, entry: Column) -> Column:
+        known = F.exists(kept, lambda k: k["team_id"].eqNullSafe(entry["team_id"]))
+        return F.when(known, kept).otherwise(F.concat(kept, F.array(entry)))
+    return F.aggregate(entries, F.filter(entries, lambda e: F.lit(False)), unseen)
 
 
-def team_summaries(schedule: DataFrame, summaries: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Team rows of scheduled games from their summary responses.
+def team_summaries(schedule: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Team rows of scheduled games.
 
-    Responses are restricted to scheduled games before their bodies are parsed
-    (a semi-join on the request key), so unscheduled bodies are never unpacked.
+    ``summaries`` has one row per ``request_key`` with its ``entries``, see
+    ``summary_entries``: bodies are unpacked where they are read and take no part in the join.
     """
     games = schedule.select("game_id", "game_date")
-    wanted = summaries.join(games, summaries["request_key"] == games["game_id"], "inner") \
-        .drop("request_key")
-    entries = summary_entries(wanted)
-    if dedupe:
-        entries = first_per_team(entries)
-    return entries.select("game_id", "game_date", *[c for _, c, _ in SUMMARY_FIELDS])
+    wanted = games.join(summaries, games["game_id"] == summaries["request_key"])
+    return wanted.select("game_id", "game_date", F.inline("entries"))
+
 
+def _players(parsed: Column, key: str) -> Column:
+    """Players of one side, in all position groups; missing lists are empty."""
+    return F.concat(*[array_at(parsed, f"$.playerByGameStats.{key}.{group}") for group in POSITION_GROUPS])
 
-def boxscore_sides(boxscores: DataFrame) -> DataFrame:
-    """One row per (game, side) with the side's top-level id and its parsed body."""
-    parsed = boxscores.withColumn("__v", parse_object(F.col("body")))
-    sides = F.array(*[F.struct(F.lit(key).alias("side_key"), F.lit(tag).alias("home_away"),
-                               field(F.col("__v"), f"$.{key}.id", "bigint").alias("side_id"))
-                      for key, tag in SIDES])
-    return parsed.select("*", F.inline(sides))
 
+def boxscore_sides(parsed: Column) -> Column:
+    """Both sides of a parsed boxscore that have an id: team id and six player totals, absent or null counting 0."""
+    sides = F.array(*[F.struct(field(parsed, f"$.{key}.id", "bigint").alias("team_id"), _players(parsed, key).alias("players"))
+                      for key, _ in SIDES])
 
-def side_players(sides: DataFrame) -> DataFrame:
-    """Players of each side: objects in forwards, defense and goalies (missing lists empty)."""
-    def players(key: Column) -> Column:
-        base = F.when(key == "homeTeam", node(F.col("__v"), "$.playerByGameStats.homeTeam")) \
-            .otherwise(node(F.col("__v"), "$.playerByGameStats.awayTeam"))
-        return F.concat(*[array_at(base, f"$.{g}") for g in POSITION_GROUPS])
-    return sides.select("*", F.explode_outer(players(F.col("side_key"))).alias("p"))
+    def total(players: Column, source: str) -> Column:
+        return F.aggregate(players, F.lit(0).cast("bigint"), lambda n, p: n + F.coalesce(field(p, f"$.{source}", "bigint"), F.lit(0)))
+    return F.transform(F.filter(sides, lambda s: s["team_id"] != 0), lambda s: F.struct(
+        s["team_id"].alias("team_id"), *[total(s["players"], src).alias(col) for src, col in BOXSCORE_TOTALS]))
 
 
 def boxscore_team_totals(schedule: DataFrame, boxscores: DataFrame) -> DataFrame:
-    """Six player totals per (game, team) of scheduled games; absent or null counts 0."""
+    """Six player totals per (game, team) of scheduled games.
+
+    ``boxscores`` has one row per ``request_key`` with its ``sides``, see ``boxscore_sides``.
+    """
     games = schedule.select("game_id").distinct()
-    wanted = boxscores.join(games, boxscores["request_key"] == games["game_id"], "left_semi") \
-        .withColumnRenamed("request_key", "game_id")
-    sides = boxscore_sides(wanted).filter(F.col("side_id").isNotNull() & (F.col("side_id") != 0))
-    players = side_players(sides)
-    sums = [F.sum(F.coalesce(field(F.col("p"), f"$.{src}", "bigint"), F.lit(0))).cast("bigint").alias(col)
-            for src, col in BOXSCORE_TOTALS]
-    return players.groupBy("game_id", F.col("side_id").alias("team_id")).agg(*sums)
+    sides = games.join(boxscores, games["game_id"] == boxscores["request_key"]).select("game_id", F.inline("sides"))
+    return sides.groupBy("game_id", "team_id").agg(*[F.sum(col).alias(col) for _, col in BOXSCORE_TOTALS])
 
 
 PLAYER_COUNTS = [("goals", "goals"), ("assists", "assists"), ("points", "points"), ("sog", "shots")]
@@ -228,27 +217,34 @@ PLAYER_EXTRA = [("hits", "hits"), ("blockedShots", "blocked_shots"), ("giveaways
                 ("takeaways", "takeaways"), ("pim", "pims")]
 
 
-def flatten_player_lines(games: DataFrame, boxscores: DataFrame) -> DataFrame:
-    """One row per player per game, tagged home or away.
+def player_lines(parsed: Column) -> Column:
+    """All players of a parsed boxscore, as an array of structs, tagged home or away.
 
     Absent counts are 0 and explicit nulls stay NULL; ``time_on_ice`` is the
     ``toi`` text, '0' when absent.
     """
+
+    def side(key: str, tag: str) -> Column:
+        def line(p: Column) -> Column:
+            cols = [field(parsed, f"$.{key}.id", "bigint").alias("team_id"), F.lit(tag).alias("home_away"),
+                    field(p, "$.position", "string").alias("player_position"),
+                    field(p, "$.playerId", "bigint").alias("player_id"),
+                    field(p, "$.name.default", "string").alias("player_name")]
+            cols += [absent_default(p, f"$.{src}", "bigint", 0).alias(col) for src, col in PLAYER_COUNTS]
+            cols.append(absent_default(p, "$.toi", "string", "0").alias("time_on_ice"))
+            return F.struct(*cols, *[absent_default(p, f"$.{src}", "bigint", 0).alias(col) for src, col in PLAYER_EXTRA])
+        return F.transform(F.filter(_players(parsed, key), is_object), line)
+    return F.concat(*[side(key, tag) for key, tag in SIDES])
+
+
+def flatten_player_lines(games: DataFrame, boxscores: DataFrame) -> DataFrame:
+    """One row per player per game.
+
+    ``boxscores`` has one row per ``request_key`` with its ``lines``, see ``player_lines``.
+    """
     ids = games.select("game_id").filter(F.col("game_id").isNotNull()).distinct()
-    wanted = boxscores.join(ids, boxscores["request_key"] == ids["game_id"], "left_semi") \
-        .withColumnRenamed("request_key", "game_id")
-    sides = boxscore_sides(wanted).filter(is_object(node(F.col("__v"), "$.playerByGameStats")))
-    players = side_players(sides).filter(F.col("p").isNotNull() & is_object(F.col("p")))
-    players = players.select("game_id", F.col("side_id").alias("team_id"), "home_away", "p")
-    p = F.col("p")
-    cols = [F.col("game_id"), F.col("team_id"), F.col("home_away"),
-            field(p, "$.position", "string").alias("player_position"),
-            field(p, "$.playerId", "bigint").alias("player_id"),
-            field(p, "$.name.default", "string").alias("player_name")]
-    cols += [absent_default(p, f"$.{src}", "bigint", 0).alias(col) for src, col in PLAYER_COUNTS]
-    cols.append(absent_default(p, "$.toi", "string", "0").alias("time_on_ice"))
-    cols += [absent_default(p, f"$.{src}", "bigint", 0).alias(col) for src, col in PLAYER_EXTRA]
-    return players.select(*cols)
+    wanted = ids.join(boxscores, ids["game_id"] == boxscores["request_key"])
+    return wanted.select("game_id", F.inline("lines"))
 
 
 def player_line_totals(lines: DataFrame) -> DataFrame:

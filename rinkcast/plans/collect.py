@@ -15,6 +15,7 @@ from rinkcast.operators import ingest as I
 from rinkcast.schemas import SEASON_END, SEASON_START, SUMMARY_FIELDS
 from rinkcast.sources.responses import (
     BadResponse,
+    current_fields,
     current_of,
     last_attempts,
     read_responses,
@@ -36,6 +37,25 @@ def schedule(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END)
     return I.flatten_schedule(season_pages(spark, base, start, end))
 
 
+def summaries(spark: SparkSession, base: str) -> DataFrame:
+    """Team entries of each game's current summary."""
+    attempts = read_responses(spark, base, "summary_responses")
+    return current_fields(attempts, {"entries": I.summary_entries(F.col("parsed"))})
+
+
+def boxscores(spark: SparkSession, base: str) -> DataFrame:
+    """Side totals of each game's current boxscore."""
+    attempts = read_responses(spark, base, "boxscore_responses")
+    return current_fields(attempts, {"sides": I.boxscore_sides(F.col("parsed"))})
+
+
+def player_lines(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END) -> DataFrame:
+    """One row per player and completed regular-season game."""
+    attempts = read_responses(spark, base, "boxscore_responses")
+    games = I.flatten_schedule_detail(season_pages(spark, base, start, end))
+    return I.flatten_player_lines(games, current_fields(attempts, {"lines": I.player_lines(F.col("parsed"))}))
+
+
 def merge_team_game(team: DataFrame, totals: DataFrame) -> DataFrame:
     """Team summary rows with the six boxscore totals; unmatched rows get NULLs, not zeros."""
     joined = team.join(totals, ["game_id", "team_id"], "left")
@@ -57,9 +77,8 @@ def collect_lenient(spark: SparkSession, base: str, store: bool = False,
         return stash(df, label) if store else df
 
     sched = keep(schedule(spark, base, start, end), "schedule")
-    team = keep(I.team_summaries(sched, current_of(spark, base, "summary_responses")), "team_gamelog")
-    totals = keep(I.boxscore_team_totals(sched, current_of(spark, base, "boxscore_responses")),
-                  "team_from_players")
+    team = keep(I.team_summaries(sched, summaries(spark, base)), "team_gamelog")
+    totals = keep(I.boxscore_team_totals(sched, boxscores(spark, base)), "team_from_players")
     return {"schedule": sched, "team_gamelog": team, "team_from_players": totals,
             "team_game": merge_team_game(team, totals)}
 
@@ -111,16 +130,17 @@ def team_summaries_notebook(spark: SparkSession, base: str) -> DataFrame:
     """
     detail = I.flatten_schedule_detail(season_pages(spark, base)).select("game_id")
     attempts = read_responses(spark, base, "summary_responses").filter(F.col("status") == 200)
-    latest = attempts.groupBy("request_key").agg(
-        F.max_by(F.struct("response_id", "body"), F.struct("fetched_at", "response_id")).alias("__l"))
-    latest = latest.select("request_key", "__l.body")
-    chosen = detail.join(latest, detail["game_id"] == latest["request_key"], "inner").drop("request_key")
-    bad = chosen.filter(parse_object(F.col("body")).isNull()).select("game_id").limit(5).collect()
+    latest = attempts.withColumn("parsed", parse_object(F.col("body"))).select(
+        "request_key", "fetched_at", "response_id", F.col("parsed").isNull().alias("bad"),
+        I.summary_entries(F.col("parsed"), dedupe=False).alias("entries"))
+    latest = latest.groupBy("request_key").agg(
+        F.max_by(F.struct("bad", "entries"), F.struct("fetched_at", "response_id")).alias("c")).select("request_key", "c.*")
+    chosen = stash(detail.join(latest, detail["game_id"] == latest["request_key"]), "summaries")
+    bad = chosen.filter("bad").select("game_id").limit(5).collect()
     if bad:
         raise BadResponse(f"summary body is not a JSON object for games {bad}")
-    entries = I.summary_entries(chosen.withColumn("game_date", F.lit(None).cast("date")))
-    return ordered(entries.select("game_id", "game_date", *[c for _, c, _ in SUMMARY_FIELDS]),
-                   "game_id", "team_id")
+    rows = chosen.select("game_id", F.lit(None).cast("date").alias("game_date"), F.inline("entries"))
+    return ordered(rows, "game_id", "team_id")
 
 
 def missing_game_responses(spark: SparkSession, base: str) -> DataFrame:
@@ -130,13 +150,11 @@ def missing_game_responses(spark: SparkSession, base: str) -> DataFrame:
     games = I.first_listing(typed.filter(F.col("game_id").isNotNull()), ["game_type", "game_state"])
     out = None
     for endpoint, table in (("summary", "summary_responses"), ("boxscore", "boxscore_responses")):
-        last = last_attempts(read_responses(spark, base, table)).select(
-            "request_key", "attempts", F.col("status").alias("last_status"), "ok")
+        attempts = read_responses(spark, base, table)
+        last = last_attempts(attempts).select("request_key", "attempts", F.col("status").alias("last_status"))
         joined = games.join(last, games["game_id"] == last["request_key"], "left")
-        hasok = read_responses(spark, base, table).withColumn("__ok", F.col("status") == 200) \
-            .filter(F.col("__ok")).filter(parse_object(F.col("body")).isNotNull()) \
-            .select(F.col("request_key").alias("__k")).distinct()
-        missing = joined.join(hasok, joined["game_id"] == hasok["__k"], "left_anti")
+        current = current_fields(attempts, {}).select(F.col("request_key").alias("__k"))
+        missing = joined.join(current, joined["game_id"] == current["__k"], "left_anti")
         part = missing.select("game_id", "game_type", "game_state", F.lit(endpoint).alias("endpoint"),
                               F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
                               F.col("last_status").cast("int").alias("last_status"))

@@ -2,9 +2,12 @@
 
 An attempt is usable when its status is 200 and its body parses as a JSON
 object. A request key's current response is its usable attempt with the latest
-``fetched_at`` (then the larger ``response_id``). Choosing it is an aggregate
-with a partial step before the shuffle, so a key retried many times costs no
-more than one retried once.
+``fetched_at`` (then the larger ``response_id``).
+
+Bodies are by far the widest column, so choosing comes first and looks at narrow
+columns only: whether a body parses is settled where it is read, and one small row
+per key crosses the shuffle. A second read then fetches the bodies of the chosen
+attempts. Jobs that need a few fields of each body take them at the first read.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.functions.json import parse_object
+from rinkcast.session import stash
 from rinkcast.sources.tables import read_table
 
 KEY = ["league_code", "request_key"]
@@ -35,32 +39,52 @@ def usable(status: Column | None = None, body: Column | None = None) -> Column:
     return (status == 200) & parse_object(body).isNotNull()
 
 
-def _latest(cond: Column | None, payload: list[str]) -> Column:
-    order = F.struct("fetched_at", "response_id")
-    return F.max_by(F.struct(*payload), order if cond is None else F.when(cond, order))
+def _latest(cond: Column, payload: list[str]) -> Column:
+    return F.max_by(F.struct(*payload), F.when(cond, F.struct("fetched_at", "response_id")))
 
 
-def current_responses(attempts: DataFrame, keys=None) -> DataFrame:
-    """One row per key with a usable attempt: that key's current response.
+def _chosen(attempts: DataFrame, keys, cond: Column, fields: dict[str, Column]) -> DataFrame:
+    """Per key, id and time of the latest attempt that meets ``cond``, its ``fields`` and the number of attempts.
 
-    Adds ``attempts``, the number of attempts of the key, usable or not.
+    ``fields`` can refer to ``parsed``: the body as a VARIANT, NULL if it isn't usable.
     """
-    keys = keys or ["source", *KEY]
-    chosen = attempts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        _latest(usable(), ["response_id", "fetched_at", "body"]).alias("__cur"))
-    return chosen.filter(F.col("__cur").isNotNull()).select(
-        *keys, "__cur.response_id", "__cur.fetched_at", "__cur.body", "attempts")
+    parsed = attempts.withColumn("parsed", F.when(F.col("status") == 200, parse_object(F.col("body"))))
+    narrow = parsed.select(*keys, "response_id", "fetched_at", "status", F.col("parsed").isNotNull().alias("ok"),
+                           *[value.alias(name) for name, value in fields.items()])
+    best = narrow.groupBy(*keys).agg(F.count(F.lit(1)).alias("attempts"),
+                                     _latest(cond, ["response_id", "fetched_at", "status", "ok", *fields]).alias("c"))
+    return best.filter(F.col("c").isNotNull()).select(*keys, "c.*", "attempts")
+
+
+def current_fields(attempts: DataFrame, fields: dict[str, Column], keys=("request_key",)) -> DataFrame:
+    """One row per key with a usable attempt, with ``fields`` made from the ``parsed`` body of its current response."""
+    return _chosen(attempts, keys, F.col("ok"), fields).select(*keys, *fields)
 
 
 def last_attempts(attempts: DataFrame, keys=None) -> DataFrame:
-    """One row per key from its latest attempt, usable or not, with ``attempts`` and ``ok``."""
+    """One row per key from its latest attempt, usable or not, with ``status``, ``ok`` and ``attempts``."""
+    return _chosen(attempts, keys or ["source", *KEY], F.lit(True), {})
+
+
+def with_bodies(chosen: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Add the bodies of chosen attempts, by a second read of the table.
+
+    The chosen ids are stored first. So Spark knows their size, and sends them to the
+    bodies as long as they fit its broadcast limit; beyond it, bodies of failed
+    attempts still stay out of the join.
+    """
+    bodies = attempts.filter(F.col("status") == 200).select("source", "response_id", "body")
+    return bodies.join(stash(chosen, "chosen"), ["source", "response_id"])
+
+
+def current_responses(attempts: DataFrame, keys=None) -> DataFrame:
+    """One row per key with a usable attempt: that key's current response.
+
+    Adds ``attempts``, the number of attempts of the key, usable or not.
+    """
     keys = keys or ["source", *KEY]
-    chosen = attempts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        _latest(None, ["response_id", "fetched_at", "status", "body"]).alias("__last"))
-    return chosen.select(*keys, "__last.response_id", "__last.fetched_at", "__last.status",
-                         "__last.body", "attempts").withColumn("ok", usable())
+    return with_bodies(_chosen(attempts, keys, F.col("ok"), {}), attempts).select(
+        *keys, "response_id", "fetched_at", "body", "attempts")
 
 
 def current_of(spark: SparkSession, base: str, table: str) -> DataFrame:
@@ -83,10 +107,12 @@ class BadResponse(RuntimeError):
 def strict_pages(spark: SparkSession, base: str, table: str = "schedule_responses",
                  in_range: Column | None = None) -> DataFrame:
     """Current pages per key, failing when any key's last attempt is unusable."""
-    last = last_attempts(read_responses(spark, base, table))
+    attempts = read_responses(spark, base, table)
+    last = last_attempts(attempts)
     if in_range is not None:
         last = last.filter(in_range)
+    last = stash(last, "last_attempts")
     bad = last.filter(~F.col("ok")).select("league_code", "request_key", "status").limit(5).collect()
     if bad:
         raise BadResponse(f"{table}: final attempt failed or is not a JSON object for {bad}")
-    return last.select("league_code", "request_key", "response_id", "fetched_at", "body", "attempts")
+    return with_bodies(last, attempts).select("league_code", "request_key", "response_id", "fetched_at", "body", "attempts")

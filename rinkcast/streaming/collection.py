@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkcast.functions.json import parse_object
 from rinkcast.operators import ingest as I
 from rinkcast.plans.collect import TEAM_GAME_COLUMNS, merge_team_game
 from rinkcast.schemas import SEASON_END, SEASON_START
@@ -111,8 +112,11 @@ class TeamGameSink:
 
     @staticmethod
     def _rows(schedule: DataFrame, current: DataFrame) -> DataFrame:
-        team = I.team_summaries(schedule, _of(current, "summary_responses"))
-        totals = I.boxscore_team_totals(schedule, _of(current, "boxscore_responses"))
+        current = current.withColumn("parsed", parse_object(F.col("body")))
+        team = I.team_summaries(schedule, _of(current, "summary_responses").select(
+            "request_key", I.summary_entries(F.col("parsed")).alias("entries")))
+        totals = I.boxscore_team_totals(schedule, _of(current, "boxscore_responses").select(
+            "request_key", I.boxscore_sides(F.col("parsed")).alias("sides")))
         return merge_team_game(team, totals).select(*TEAM_GAME_COLUMNS)
 
     @staticmethod

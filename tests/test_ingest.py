@@ -2,9 +2,10 @@ import datetime
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from rinkcast.operators import ingest as I
-from rinkcast.sources.responses import BadResponse, current_responses, usable
+from rinkcast.sources.responses import BadResponse, current_fields, current_responses, usable
 
 # The responses below are made up for the tests: small hand-written bodies with
 # the dirt real crawls contain (bad nodes, absent and null fields, retries).
@@ -84,7 +85,7 @@ def test_boxscore_totals_sides(spark):
                 "awayTeam": {"forwards": [{"hits": 5}]}}}
     box = _attempts(spark, [("boxscore_responses", None, "51", 1, 0, 200, json.dumps(body))])
     sched = spark.createDataFrame([("51",)], "game_id string")
-    rows = I.boxscore_team_totals(sched, current_responses(box)).collect()
+    rows = I.boxscore_team_totals(sched, current_fields(box, {"sides": I.boxscore_sides(F.col("parsed"))})).collect()
     assert [(r["team_id"], r["hits"], r["pims"]) for r in rows] == [(1, 2, 4)]
 
 
@@ -92,7 +93,7 @@ def test_boxscore_side_without_players_gives_zeros(spark):
     body = {"homeTeam": {"id": 7}, "awayTeam": {}, "playerByGameStats": {}}
     box = _attempts(spark, [("boxscore_responses", None, "52", 1, 0, 200, json.dumps(body))])
     sched = spark.createDataFrame([("52",)], "game_id string")
-    rows = I.boxscore_team_totals(sched, current_responses(box)).collect()
+    rows = I.boxscore_team_totals(sched, current_fields(box, {"sides": I.boxscore_sides(F.col("parsed"))})).collect()
     assert [(r["team_id"], r["hits"], r["powerPlayGoals"]) for r in rows] == [(7, 0, 0)]
 
 
@@ -103,11 +104,11 @@ def test_player_lines_absent_versus_null(spark):
                                   "awayTeam": {"goalies": [{"playerId": 6, "toi": "60:00"}]}}}
     box = _attempts(spark, [("boxscore_responses", None, "61", 1, 0, 200, json.dumps(body))])
     games = spark.createDataFrame([("61",)], "game_id string")
-    rows = {r["player_id"]: r for r in I.flatten_player_lines(games, current_responses(box)).collect()}
+    rows = {r["player_id"]: r for r in I.flatten_player_lines(games, current_fields(box, {"lines": I.player_lines(F.col("parsed"))})).collect()}
     assert rows[5]["hits"] is None and rows[5]["goals"] == 0 and rows[5]["time_on_ice"] == "0"
     assert rows[5]["player_name"] == "Ü. Ølsen" and rows[5]["home_away"] == "home"
     assert rows[6]["time_on_ice"] == "60:00" and rows[6]["home_away"] == "away"
-    totals = I.player_line_totals(I.flatten_player_lines(games, current_responses(box))).collect()
+    totals = I.player_line_totals(I.flatten_player_lines(games, current_fields(box, {"lines": I.player_lines(F.col("parsed"))}))).collect()
     assert sorted((r["team_id"], r["hits"]) for r in totals) == [(1, 0), (2, 0)]
 
 
@@ -115,10 +116,30 @@ def test_summaries_first_entry_per_team(spark):
     body = {"data": [{"teamId": 1, "goalsFor": 3}, {"teamId": 1, "goalsFor": 9}, {"teamId": 2, "goalsFor": 1}, 7]}
     summ = _attempts(spark, [("summary_responses", None, "71", 1, 0, 200, json.dumps(body))])
     sched = spark.createDataFrame([("71", datetime.date(2025, 10, 5))], "game_id string, game_date date")
-    rows = sorted((r["team_id"], r["goals_for"]) for r in I.team_summaries(sched, current_responses(summ)).collect())
+    rows = sorted((r["team_id"], r["goals_for"]) for r in I.team_summaries(sched, current_fields(summ, {"entries": I.summary_entries(F.col("parsed"))})).collect())
     assert rows == [(1, 3), (2, 1)]
 
 
+def test_summaries_without_team_ids_count_as_one_team(spark):
+    body = {"data": [{"goalsFor": 3}, {"teamId": None, "goalsFor": 9}, {"teamId": 2, "goalsFor": 1}]}
+    summ = _attempts(spark, [("summary_responses", None, "72", 1, 0, 200, json.dumps(body))])
+    kept = lambda **how: current_fields(summ, {"e": I.summary_entries(F.col("parsed"), **how)}).first()["e"]
+    assert [(e["team_id"], e["goals_for"]) for e in kept()] == [(None, 3), (2, 1)]
+    assert len(kept(dedupe=False)) == 3
+
+
+def test_choosing_a_response_shuffles_no_bodies(spark, tmp_path):
+    """Only ids, times and taken fields reach the exchange; the second read sends ids to the bodies."""
+    rows = [("summary_responses", None, f"g{i}", i, 0, 200, json.dumps({"data": [{"teamId": 1}]})) for i in range(50)]
+    _attempts(spark, rows).write.parquet(str(tmp_path / "t"))
+    attempts = spark.read.parquet(str(tmp_path / "t"))
+    fields = current_fields(attempts, {"entries": I.summary_entries(F.col("parsed"))})
+    for frame in (fields, current_responses(attempts)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        exchanges = plan.split("Exchange")[1:]
+        assert exchanges and not any("body" in e.splitlines()[1] for e in exchanges if not e.startswith("("))
+
+
 def test_standings_latest_snapshot(spark):
     old = json.dumps({"standings": [{"teamAbbrev": {"default": "OLD"}}]})
     new = json.dumps({"standings": [{"teamAbbrev": {"default": "AAA"}}, {"teamAbbrev": {}}, 4,
