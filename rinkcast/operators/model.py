@@ -2,27 +2,33 @@
 
 The model minimises  sum_i w_i * logloss_i + ||beta||^2 / 2  on features
 standardised with the training mean and population deviation; the intercept is
-not penalised. The fit is Newton's method: every step is one pass over the
-cached training rows in which each partition forms its own gradient and
-Hessian with NumPy (an Arrow batch at a time), and Spark sums those partials
-by element, so the driver only sees one vector and one small matrix per step.
-Newton reaches the exact optimum in a handful of passes.
+not penalised. The fit is Newton's method, which reaches the exact optimum in a
+handful of passes.
+
+Models that train on the first rows up to different ends, as in expanding-window
+validation, are fitted together. Each pass multiplies a task's rows by a matrix with
+one column per model, so a row is read once, however many models it trains. Tasks
+form their gradients and Hessians with NumPy; executors add them up.
 """
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkcast.operators.sums import SCHEMA as SUM_SCHEMA
+from rinkcast.operators.sums import summed, vector_rows
 from rinkcast.schemas import FEATURE_PRESETS
 
-# Up to this many partitions, Newton partials are summed on the driver
-# (each partial is one vector and one matrix); beyond it Spark sums them.
-DRIVER_SUM_PARTITIONS = 64
+# Tasks receive these functions with the job, so executors needn't have the package.
+register_pickle_by_value(sys.modules[__name__])
 
 
 def select_features(columns, preset: str = "script") -> list[str]:
@@ -97,132 +103,136 @@ class LogisticModel:
         return rows + [("intercept", 0, 0.0, 1.0, float(self.intercept))]
 
 
-def group_statistics(train: DataFrame, features, label: str = "home_team_win",
-                     group: Column | None = None) -> dict:
-    """Per group: class counts and each feature's mean and population deviation (one pass)."""
-    g = (group if group is not None else F.lit(0)).alias("__g")
-    aggs = [F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).alias("__n0"),
-            F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("__n1")]
-    for c in features:
-        aggs += [F.avg(c), F.stddev_pop(c)]
-    out = {}
-    for row in train.groupBy(g).agg(*aggs).collect():
-        k = len(features)
-        mean = np.array([row[3 + 2 * i] for i in range(k)], dtype=float)
-        scale = np.array([row[4 + 2 * i] for i in range(k)], dtype=float)
-        scale = np.where((scale == 0) | np.isnan(scale), 1.0, scale)
-        out[row["__g"]] = ({0: row["__n0"] or 0, 1: row["__n1"] or 0}, Scaler(list(features), mean, scale))
-    return out
-
-
-def _partials(df: DataFrame, features, label, group, params: dict) -> dict:
-    """Per group: objective, gradient and Hessian of the weighted log loss at the group's beta.
-
-    ``params[g] = (beta, mean, scale, class_weights)``. Each partition forms its
-    partial sums with NumPy; the partials are then added up, per group.
-    """
-    p = len(features) + 1
-    cols = [*features, label]
-
-    def per_partition(batches):
-        acc = {}
-        for pdf in batches:
-            for g, sub in pdf.groupby("__g", sort=False):
-                if g not in params:
-                    continue
-                beta, mean, scale, weights = params[g]
-                x = (sub[features].to_numpy(dtype=float) - mean) / scale
-                x = np.hstack([np.ones((len(x), 1)), x])
-                y = sub[label].to_numpy(dtype=float)
-                w = np.where(y == 1, weights[1], weights[0])
-                z = x @ beta
-                prob = 0.5 * (1.0 + np.tanh(0.5 * z))
-                loss, grad, hess = acc.get(g, (0.0, np.zeros(p), np.zeros((p, p))))
-                loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
-                grad = grad + x.T @ (w * (prob - y))
-                hess = hess + (x * (w * prob * (1.0 - prob))[:, None]).T @ x
-                acc[g] = (loss, grad, hess)
-        for g, (loss, grad, hess) in acc.items():
-            yield pd.DataFrame({"g": [int(g)], "v": [np.concatenate([[loss], grad, hess.ravel()])]})
-
-    parts = df.select(group.alias("__g"), *cols).mapInPandas(per_partition, "g int, v array<double>")
-    totals = {g: np.zeros(1 + p + p * p) for g in params}
-    if df.rdd.getNumPartitions() <= DRIVER_SUM_PARTITIONS:
-        # Few partitions: their partial sums are a bounded amount of data.
-        for r in parts.collect():
-            totals[r["g"]] += np.asarray(r["v"])
-    else:
-        summed = (parts.select("g", F.posexplode("v").alias("i", "x"))
-                  .groupBy("g", "i").agg(F.sum("x").alias("x")).collect())
-        for r in summed:
-            totals[r["g"]][r["i"]] = r["x"]
-    return {g: (t[0], t[1:1 + p], t[1 + p:].reshape(p, p)) for g, t in totals.items()}
-
-
 class NotConverged(RuntimeError):
     """Raised when a fit stops short of the optimum."""
 
 
-def fit_logistic_groups(train: DataFrame, features, label: str = "home_team_win",
-                        balanced: bool = False, group: Column | None = None,
-                        max_iter: int = 100, tol: float = 1e-10) -> dict:
-    """Fit one model per group in lockstep; every Newton pass serves all groups.
-
-    Returns ``{group: LogisticModel or None}``; None marks a group whose rows
-    hold a single class, where the model is undefined. Raises ``NotConverged``
-    rather than return a model that isn't the optimum.
+def _matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position, label and features of the rows of a batch."""
+    position, label = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+    return position, label.astype(float), batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(len(label), -1)
+
+
+def _moments(ends: np.ndarray, centre: np.ndarray):
+    """Per model and class, a task's row count and sums of the features and their squares around ``centre``."""
+    def run(batches):
+        total = np.zeros((len(ends), 2, 1 + 2 * len(centre)))
+        for batch in batches:
+            position, label, x = _matrix(batch)
+            x = x - centre
+            terms = np.hstack([np.ones((len(x), 1)), x, x * x])
+            for c in (0, 1):
+                total[:, c] += ((position < ends[:, None]) & (label == c)) @ terms
+        yield vector_rows(total.ravel())
+    return run
+
+
+def _derivatives(ends: np.ndarray, centre: np.ndarray, spread: np.ndarray, betas: np.ndarray, weights: np.ndarray):
+    """Per model, a task's weighted log loss, gradient and Hessian at its column of ``betas``."""
+    p, k = betas.shape
+
+    def run(batches):
+        total = np.zeros((k, 1 + p + p * p))
+        for batch in batches:
+            position, y, x = _matrix(batch)
+            x = np.hstack([np.ones((len(x), 1)), (x - centre) / spread])
+            z, y = x @ betas, y[:, None]
+            w = np.where(y == 1, weights[1], weights[0]) * (position[:, None] < ends)
+            chance = 0.5 * (1.0 + np.tanh(0.5 * z))
+            total[:, 0] += (w * (np.logaddexp(0.0, z) - y * z)).sum(0)
+            total[:, 1:1 + p] += (w * (chance - y)).T @ x
+            curve = w * chance * (1.0 - chance)
+            for i in range(k):
+                used = curve[:, i] > 0
+                total[i, 1 + p:] += ((x[used] * curve[used, i:i + 1]).T @ x[used]).ravel()
+        yield vector_rows(total.ravel())
+    return run
+
+
+def fit_logistic_nested(train: DataFrame, features, ends, position: str, label: str = "home_team_win",
+                        balanced: bool = False, max_iter: int = 100, tol: float = 1e-10) -> list[LogisticModel | None]:
+    """One model for each of ``ends``, trained on the rows whose ``position`` lies below it.
+
+    Scaler, class weights and optimum come from those rows alone. A model whose rows
+    hold a single class is undefined: None. Raises ``NotConverged`` rather than return a
+    model that isn't the optimum.
     """
-    features = list(features)
-    group = group if group is not None else F.lit(0)
-    stats = group_statistics(train, features, label, group)
-    p = len(features) + 1
-    penalty = np.eye(p)
-    penalty[0, 0] = 0.0
-    state, models = {}, {}
-    for g, (counts, scaler) in stats.items():
-        if counts[0] == 0 or counts[1] == 0:
-            models[g] = None
-            continue
-        m = counts[0] + counts[1]
-        weights = {c: m / (2.0 * counts[c]) for c in (0, 1)} if balanced else {0: 1.0, 1: 1.0}
-        state[g] = {"beta": np.zeros(p), "scaler": scaler, "weights": weights, "iters": 0}
-
-    def evaluate(candidates: dict) -> dict:
-        params = {g: (b, state[g]["scaler"].mean, state[g]["scaler"].scale, state[g]["weights"])
-                  for g, b in candidates.items()}
+    features, ends = list(features), np.asarray(list(ends), dtype=float)
+    rows = train.select(F.col(position).cast("double"), F.col(label).cast("double"),
+                        F.array(*[F.col(c).cast("double") for c in features]))
+    rows = rows.repartition(max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = rows.first()
+        return [None] * len(ends) if first is None else _fit(rows, features, ends, np.array(first[2]), balanced, max_iter, tol)
+    finally:
+        rows.unpersist()
+
+
+def _fit(rows: DataFrame, features: list[str], ends: np.ndarray, centre: np.ndarray, balanced: bool,
+         max_iter: int, tol: float) -> list[LogisticModel | None]:
+    n, p, k = len(features), len(features) + 1, len(ends)
+    # Sums around one of the rows, so that little is lost when squares are subtracted.
+    sums = summed(rows.mapInArrow(_moments(ends, centre), SUM_SCHEMA), k * 2 * (1 + 2 * n)).reshape(k, 2, -1)
+    counts, both = sums[:, :, 0], sums.sum(1)
+    sizes = np.maximum(both[:, :1], 1)
+    means = both[:, 1:1 + n] / sizes
+    squares = both[:, 1 + n:] / sizes
+    spreads = squares - means ** 2
+    # What rounding leaves of a column that is constant for this model isn't a deviation.
+    means, scales = means + centre, np.sqrt(np.where(spreads > 1e-12 * squares, spreads, 1.0))
+    weights = np.where(balanced, counts.sum(1) / (2 * np.maximum(counts.T, 1)), 1.0)
+    live = [i for i in range(k) if counts[i].min() > 0]
+    models: list[LogisticModel | None] = [None] * k
+    if not live:
+        return models
+    # Rows are standardised once, for the largest model. Each other model's features are a linear map of these.
+    widest = max(live, key=lambda i: ends[i])
+    centre, spread = means[widest], scales[widest]
+    maps = {}
+    for i in live:
+        maps[i] = np.diag(np.append(1.0, spread / scales[i]))
+        maps[i][1:, 0] = (centre - means[i]) / scales[i]
+    penalty = np.diag(np.append(0.0, np.ones(n)))
+
+    def evaluate(candidates: dict[int, np.ndarray]) -> dict:
+        which = list(candidates)
+        betas = np.stack([maps[i].T @ candidates[i] for i in which], axis=1)
+        step = _derivatives(ends[which], centre, spread, betas, weights[:, which])
+        found = summed(rows.mapInArrow(step, SUM_SCHEMA), len(which) * (1 + p + p * p)).reshape(len(which), -1)
         out = {}
-        for g, (loss, grad, hess) in _partials(train, features, label, group, params).items():
-            b = candidates[g]
-            out[g] = (loss + 0.5 * float(b[1:] @ b[1:]), grad + penalty @ b, hess + penalty)
+        for i, row in zip(which, found):
+            beta, t = candidates[i], maps[i]
+            out[i] = (row[0] + 0.5 * float(beta[1:] @ beta[1:]), t @ row[1:1 + p] + penalty @ beta,
+                      t @ row[1 + p:].reshape(p, p) @ t.T + penalty)
         return out
 
-    for g, (value, grad, hess) in evaluate({g: s["beta"] for g, s in state.items()}).items():
-        state[g].update(value=value, grad=grad, hess=hess, step=np.linalg.solve(hess, grad), scale=1.0)
+    state = {i: {"beta": np.zeros(p), "passes": 0} for i in live}
+    for i, (value, grad, hess) in evaluate({i: s["beta"] for i, s in state.items()}).items():
+        state[i].update(value=value, grad=grad, step=np.linalg.solve(hess, grad), share=1.0)
     active = set(state)
     while active:
-        candidates = {g: state[g]["beta"] - state[g]["scale"] * state[g]["step"] for g in active}
-        results = evaluate(candidates)
-        for g in list(active):
-            s = state[g]
-            value, grad, hess = results[g]
+        candidates = {i: state[i]["beta"] - state[i]["share"] * state[i]["step"] for i in sorted(active)}
+        for i, (value, grad, hess) in evaluate(candidates).items():
+            s = state[i]
             if value <= s["value"] + 1e-12 * abs(s["value"]):
-                moved = float(np.max(np.abs(s["scale"] * s["step"])))
-                s.update(beta=candidates[g], value=value, grad=grad, hess=hess, iters=s["iters"] + 1)
+                moved = float(np.max(np.abs(s["share"] * s["step"])))
+                s.update(beta=candidates[i], value=value, passes=s["passes"] + 1)
                 if moved < tol or float(np.max(np.abs(grad))) < tol:
-                    active.discard(g)
-                elif s["iters"] >= max_iter:
+                    active.discard(i)
+                elif s["passes"] >= max_iter:
                     raise NotConverged(f"no optimum after {max_iter} Newton steps")
                 else:
-                    s.update(step=np.linalg.solve(hess, grad), scale=1.0)
-            elif s["scale"] >= 1e-6:
-                s["scale"] /= 2.0
+                    s.update(step=np.linalg.solve(hess, grad), share=1.0)
+            elif s["share"] >= 1e-6:
+                s["share"] /= 2.0
             elif float(np.max(np.abs(s["step"]))) < 1e-6:
                 # Rounding hides any further gain: the last accepted point is the optimum.
-                active.discard(g)
+                active.discard(i)
             else:
                 raise NotConverged("the objective doesn't fall along the Newton step")
-    for g, s in state.items():
-        models[g] = LogisticModel(s["scaler"], s["beta"][1:], float(s["beta"][0]), s["iters"])
+    for i, s in state.items():
+        models[i] = LogisticModel(Scaler(features, means[i], scales[i]), s["beta"][1:], float(s["beta"][0]), s["passes"])
     return models
 
 
@@ -231,9 +241,10 @@ def fit_logistic(train: DataFrame, features, label: str = "home_team_win", balan
     """The exact L2-penalised (C = 1) logistic optimum on standardised features.
 
     With ``balanced``, rows are weighted m / (2 x their class count). Fails when
-    the rows hold a single class. Cache ``train`` first: each Newton step reads it once.
+    the rows hold a single class.
     """
-    model = fit_logistic_groups(train, features, label, balanced, None, max_iter, tol).get(0)
+    every = train.withColumn("__position", F.lit(0))
+    model = fit_logistic_nested(every, features, [1], "__position", label, balanced, max_iter, tol)[0]
     if model is None:
         raise ValueError("training rows hold a single outcome class; the model is undefined")
     return model
@@ -258,21 +269,21 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-def score_groups(df: DataFrame, models: dict, group: Column) -> DataFrame:
-    """Score each row with its group's model; groups without a model are left out.
+def score_by_model(df: DataFrame, models: list[LogisticModel | None], which: str) -> DataFrame:
+    """Score each row with the model whose number it holds in ``which``; rows without a model are left out.
 
-    Each group gets its own linear expression (unioned), which keeps every
-    expression small enough for whole-stage code generation.
+    All models' terms travel as arrays, so the expression doesn't grow with their number.
     """
-    out = None
-    for g, model in models.items():
-        if model is None:
-            continue
-        part = score(df.filter(group == g), model)
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return with_prediction(df.withColumn("probability", F.lit(None).cast("double")).limit(0))
-    return out
+    given = {i: m for i, m in enumerate(models) if m is not None}
+    if not given:
+        return with_prediction(df.limit(0).withColumn("probability", F.lit(None).cast("double")))
+    features = next(iter(given.values())).scaler.features
+    terms = F.create_map(*[c for i, m in given.items() for c in (F.lit(i), F.array(*[F.lit(float(v)) for v in np.append(
+        m.coef / m.scaler.scale, m.intercept - (m.coef / m.scaler.scale) @ m.scaler.mean)]))])
+    scored = df.filter(F.col(which).isin(list(given))).withColumn("__terms", F.element_at(terms, F.col(which)))
+    values = F.array(*[F.col(f).cast("double") for f in features], F.lit(1.0))
+    z = F.aggregate(F.zip_with(values, "__terms", lambda x, b: x * b), F.lit(0.0), lambda total, v: total + v)
+    return with_prediction(scored.withColumn("probability", sigmoid(z)).drop("__terms"))
 
 
 def with_prediction(df: DataFrame) -> DataFrame:

@@ -6,15 +6,17 @@ current game's outcome out of its own features.
 
 Scale: a plain ``Window.partitionBy(team)`` sends each team to one task, and a
 touring side that plays in every league can hold a large share of all rows. So
-every team's rows are split into contiguous chunks of their order. A fixed share
-of rows, chosen by row hash, begin a new chunk, whatever the ids look like and
-however long the log is. Each chunk receives a halo: the last ``max(windows)``
-rows before it, taken from per-chunk tails that a partial ``WindowGroupLimit``
-shrinks before the shuffle.
+long teams are split into contiguous chunks of their order, in the same shuffle that
+deals out the teams. A small sample of rows marks places in each team's order. Every
+so many marks a new chunk begins, and the rows from the last few marks before it are
+sent to it as well. At least as many rows lie there as there are marks, so a chunk
+always has the rows that its first means look back on.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,14 +25,12 @@ from rinkcast.operators.ordering import count_not_above
 from rinkcast.schemas import ROLLING_STATS, WINDOWS, avg_name
 
 _CHUNK = "__chunk"
-_HALO = "__halo"
 _TIE = "__tie"
-_POS = "__pos"
 _VALS = "__vals"
-_STARTS = "__starts"
+_MARKS = "__marks"
 
-#: Expected rows in a chunk: one row in so many begins a new one.
-CHUNK_ROWS = 20_000
+#: Marks from one chunk of a team to the next.
+CHUNK_MARKS = 64
 
 
 def _asc(order) -> list[Column]:
@@ -48,58 +48,48 @@ def prior_rolling_means(
     key: str = "team_id",
     order=("game_id", "loaded_at"),
     name=avg_name,
-    chunk_rows: int = CHUNK_ROWS,
+    marks: int | None = None,
+    chunk_marks: int = CHUNK_MARKS,
 ) -> DataFrame:
     """Add ``name(stat, n)`` = mean of ``stat`` over the key's previous ``n`` rows.
 
     ``order`` lists column names, sorted ascending with nulls last. NaN counts as
     missing inside windows. Rows with a NULL key get NULL means and enter no
-    window. Rows tying on the whole order are ranked by a hash of the row so every
-    step sees the same order. Exact copies of a row share a chunk.
+    window. Rows tying on the whole order are ranked by a hash of the row, so reruns
+    agree, and stay in one chunk.
+
+    By default ``marks`` is chosen so that a chunk holds about as many rows as an average
+    shuffle partition. Results don't depend on it.
     """
     longest = max(windows)
+    if chunk_marks <= longest:
+        raise ValueError("a chunk must span more marks than a window has rows")
     originals = df.columns
-    tied = df.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in originals]))
-    keyed = tied.filter(F.col(key).isNotNull())
-    place = F.struct(*[f(F.col(c)).alias(f"{i}{c}") for c in order for i, f in enumerate((F.isnull, lambda x: x))],
-                     F.col(_TIE))
-    starts = keyed.filter(F.pmod(F.col(_TIE), F.lit(chunk_rows)) == 0).groupBy(key).agg(
-        F.sort_array(F.collect_set(place)).alias(_STARTS))
-    # All statistics travel as one array column, so the halo rows stay narrow.
-    base = keyed.join(starts, key, "left").withColumns({
-        _CHUNK: F.when(F.col(_STARTS).isNotNull(), count_not_above(F.col(_STARTS), place)),
-        _HALO: F.lit(False),
-        _VALS: F.array(*[nan_to_null(F.col(s).cast("double")) for s in stats]),
-    }).drop(_STARTS)
-    rows = base.unionByName(_halo_rows(base, key, order, longest), allowMissingColumns=True)
+    marks = marks or chunk_marks * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.struct(*[f(F.col(c)).alias(f"{i}{c}") for c in order for i, f in enumerate((F.isnull, lambda x: x))])
+    # The lowest hashes are an even sample of a fixed size, so the marked table can be broadcast.
+    sample = df.filter(F.col(key).isNotNull()).select(key, place.alias("place")).orderBy(F.xxhash64(key, "place")).limit(marks)
+    marked = sample.groupBy(F.col(key).alias("__key")).agg(F.sort_array(F.collect_set("place")).alias(_MARKS)).filter(
+        F.size(_MARKS) >= chunk_marks - longest)
+    passed = F.col("__passed")
+    own = F.floor(passed / chunk_marks).cast("int")
+    chunks = (F.when(F.col(key).isNull(), F.array(F.pmod(F.col(_TIE), F.lit(1 << 20)).cast("int")))
+              .when(passed.isNull(), F.array(F.lit(0)))
+              .when(passed % chunk_marks >= chunk_marks - longest, F.array(own, own + 1))
+              .otherwise(F.array(own)))
+    rows = df.withColumn(_TIE, F.xxhash64(*originals)).join(F.broadcast(marked), F.col(key) == F.col("__key"), "left")
+    rows = rows.withColumn("__passed", F.when(F.col(_MARKS).isNotNull(), count_not_above(F.col(_MARKS), place, marks)))
+    rows = rows.select(*originals, _TIE, F.array(*[nan_to_null(F.col(s).cast("double")) for s in stats]).alias(_VALS),
+                       F.posexplode(chunks).alias("__copy", _CHUNK))
     part = Window.partitionBy(key, _CHUNK).orderBy(*_asc(order))
-    means = {}
+    # All statistics travel as one array, and a sum with a missing value is NULL.
+    seen = rows.withColumns({f"__before{i}": F.lag(_VALS, i).over(part) for i in range(1, longest + 1)}).filter("__copy = 0")
+    means = []
     for n in windows:
-        frame = part.rowsBetween(-n, -1)
         for j, s in enumerate(stats):
-            v = F.col(_VALS)[j]
-            means[name(s, n)] = F.when(F.count(v).over(frame) == n, F.avg(v).over(frame))
-    out = rows.withColumns(means).filter(~F.col(_HALO)).select(*originals, *means)
-    return out.unionByName(df.filter(F.col(key).isNull()), allowMissingColumns=True)
-
-
-def _halo_rows(rows: DataFrame, key, order, longest) -> DataFrame:
-    """For every chunk of a split key, the ``longest`` rows just before it, tagged as halo."""
-    keep = [key, _CHUNK, _TIE, *order, _VALS]
-    split_rows = rows.filter(F.col(_CHUNK).isNotNull()).select(*keep)
-    by_chunk_desc = Window.partitionBy(key, _CHUNK).orderBy(*_desc(order))
-    tails = (split_rows.withColumn("__rn", F.row_number().over(by_chunk_desc))
-             .filter(F.col("__rn") <= longest).drop("__rn"))
-    # Position of every tail row in its key's order; the tails are small.
-    tails = tails.withColumn(
-        _POS, F.row_number().over(Window.partitionBy(key).orderBy(F.col(_CHUNK), *_asc(order))) - 1)
-    starts = tails.groupBy(key, _CHUNK).agg(F.min(_POS).alias("__start"))
-    wanted = (starts.filter(F.col("__start") > 0)
-              .select(key, F.col(_CHUNK).alias("__target"),
-                      F.explode(F.sequence(F.greatest(F.col("__start") - longest, F.lit(0)),
-                                           F.col("__start") - 1)).alias(_POS)))
-    halo = tails.join(wanted, [key, _POS]).drop(_POS, _CHUNK).withColumnRenamed("__target", _CHUNK)
-    return halo.withColumn(_HALO, F.lit(True))
+            total = reduce(lambda x, y: x + y, [F.col(f"__before{i}")[j] for i in range(n, 0, -1)])
+            means.append(F.when(F.col(key).isNotNull(), total / F.lit(float(n))).alias(name(s, n)))
+    return seen.select(*originals, *means)
 
 
 def trailing_means(

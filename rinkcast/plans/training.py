@@ -5,17 +5,16 @@ row-number columns and the 24 differences), class-balanced weights, at least
 30 complete games, baseline and expanding-window cross-validation. 'notebook':
 the 48 rolling means only, unweighted, no minimum, with a confusion matrix.
 
-The complete, position-indexed rows are checkpointed once to the shared
-checkpoint folder and cached: every Newton step and every fold reads them
-again, and the checkpoint cuts the long feature lineage so a lost executor
-recomputes from stored rows instead of from the raw log.
+The complete, position-indexed rows are stored once in the shared checkpoint
+folder. That cuts the long feature lineage, so a lost executor recomputes from
+stored rows instead of from the raw log. The holdout model and those of all
+folds are fitted together, each on the rows before its own end.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,16 +22,15 @@ from rinkcast.operators import metrics as M
 from rinkcast.operators.model import (
     LogisticModel,
     complete_cases,
-    fit_logistic,
-    fit_logistic_groups,
+    fit_logistic_nested,
     score,
-    score_groups,
+    score_by_model,
     select_features,
 )
-from rinkcast.operators.ordering import chronological_split, expanding_folds, fold_plan, row_index, train_rows
+from rinkcast.operators.ordering import chronological_split, fold_plan, row_index, train_rows
 from rinkcast.operators.pairing import label_home_win
 from rinkcast.schemas import BALANCED, MIN_TRAIN_ROWS
-from rinkcast.session import checkpoint_dir, stash
+from rinkcast.session import stash
 
 LABEL = "home_team_win"
 
@@ -45,7 +43,7 @@ class NotEnoughGames(ValueError):
 class Prepared:
     preset: str
     features: list[str]
-    rows: DataFrame          # game_id, label, row_index, split, features (checkpointed)
+    rows: DataFrame          # game_id, label, row_index, split, features (stored)
     n: int
     m: int
 
@@ -68,16 +66,9 @@ def complete_rows(model_data: DataFrame, preset: str) -> tuple[DataFrame, list[s
 def prepare(model_data: DataFrame, preset: str = "script", enforce_minimum: bool = True) -> Prepared:
     """Complete rows with their chronological position and train/test split, stored once."""
     rows, features = complete_rows(model_data, preset)
-    checkpoint_dir(model_data.sparkSession)
     # Store the complete rows first: sampling the index boundaries, counting
     # and numbering then all read the same stored rows.
-    complete = stash(rows, "complete_rows")
-    stored = stash(row_index(complete, ["game_id"]), "indexed_rows")
-    # Every Newton pass reads these rows; spread them over all cores before caching.
-    parallelism = model_data.sparkSession.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() < parallelism:
-        stored = stored.repartition(parallelism)
-    stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = stash(row_index(stash(rows, "complete_rows"), ["game_id"]), "indexed_rows")
     n = stored.count()
     minimum = MIN_TRAIN_ROWS[preset]
     if enforce_minimum and n < minimum:
@@ -86,58 +77,33 @@ def prepare(model_data: DataFrame, preset: str = "script", enforce_minimum: bool
     return Prepared(preset, features, chronological_split(stored, n), n, train_rows(n))
 
 
-def release(prepared: Prepared) -> None:
-    prepared.rows.unpersist()
-
-
-def fit_rows(train: DataFrame, features, balanced: bool) -> LogisticModel:
-    """Scaler, class weights and the penalised optimum, all from ``train`` alone."""
-    return fit_logistic(train, features, LABEL, balanced)
-
-
-def fit_prepared(prepared: Prepared) -> LogisticModel:
-    return fit_rows(prepared.train, prepared.features, BALANCED[prepared.preset])
-
-
-def fit_with_folds(prepared: Prepared) -> tuple[LogisticModel, dict, DataFrame]:
-    """Fit the holdout model and every cross-validation fold in one lockstep run.
-
-    The holdout model is one more group beside the folds, so each Newton pass
-    serves all fits. Returns (holdout model, {fold: model or None}, fold rows).
-    """
-    k = len(fold_plan(prepared.m))
-    folds = expanding_folds(prepared.train, prepared.m)
-    everything = prepared.train.withColumns({"fold": F.lit(k), "role": F.lit("train")})
-    rows = folds.unionByName(everything.select(*folds.columns))
-    models = fit_logistic_groups(rows.filter(F.col("role") == "train"), prepared.features, LABEL,
-                                 BALANCED[prepared.preset], F.col("fold"))
-    holdout = models.pop(k, None)
-    if holdout is None:
+def fit_prepared(prepared: Prepared, ends=()) -> LogisticModel | list[LogisticModel | None]:
+    """The holdout model, from all training rows; with ``ends``, also one from the rows before each of them."""
+    models = fit_logistic_nested(prepared.train, prepared.features, [*ends, prepared.m], "row_index", LABEL,
+                                 BALANCED[prepared.preset])
+    if models[-1] is None:
         raise ValueError("training rows hold a single outcome class; the model is undefined")
-    return holdout, models, folds
+    return models if ends else models[-1]
 
 
-def fold_aucs(spark: SparkSession, prepared: Prepared, models: dict | None = None,
-              folds: DataFrame | None = None) -> DataFrame:
-    """Refit scaler, weights and model on each expanding fold; one row per fold with its test AUC.
+def fold_aucs(spark: SparkSession, prepared: Prepared, models: list[LogisticModel | None] | None = None) -> DataFrame:
+    """One row per expanding fold: scaler, weights and model refitted on its training rows, and its test AUC.
 
-    All folds are fitted together: one aggregate gives every fold's scaler and
-    class counts, and each Newton pass computes every fold's partial sums. A
+    Each row is the test row of one fold at most, so the folds are scored in one pass. A
     fold whose training or test rows hold one class has a NULL AUC.
     """
     plan = fold_plan(prepared.m)
-    fold = F.col("fold")
     if models is None:
-        folds = expanding_folds(prepared.train, prepared.m)
-        models = fit_logistic_groups(folds.filter(F.col("role") == "train"), prepared.features, LABEL,
-                                     BALANCED[prepared.preset], fold)
-    tests = score_groups(folds.filter(F.col("role") == "test"), models, fold)
-    tests = narrow_scores(tests, ["fold"])
-    aucs = {r["fold"]: r["roc_auc"] for r in M.roc_auc(tests, by="fold").collect()}
-    results = []
+        models = fit_logistic_nested(prepared.train, prepared.features, [start for _, start, _ in plan], "row_index", LABEL,
+                                     BALANCED[prepared.preset])
+    fold = None
     for f, start, end in plan:
-        results.append((f, start, end - start, aucs.get(f) if models.get(f) is not None else None))
-    return spark.createDataFrame(results, "fold int, train_rows bigint, test_rows bigint, roc_auc double")
+        inside = (F.col("row_index") >= start) & (F.col("row_index") < end)
+        fold = F.when(inside, f) if fold is None else fold.when(inside, f)
+    tests = narrow_scores(score_by_model(prepared.train.withColumn("fold", fold), models[:len(plan)], "fold"), ["fold"])
+    aucs = {r["fold"]: r["roc_auc"] for r in M.roc_auc(tests, by="fold").collect()}
+    return spark.createDataFrame([(f, start, end - start, aucs.get(f)) for f, start, end in plan],
+                                 "fold int, train_rows bigint, test_rows bigint, roc_auc double")
 
 
 def narrow_scores(scored: DataFrame, keys=()) -> DataFrame:
@@ -182,7 +148,7 @@ def evaluate(spark: SparkSession, model_data: DataFrame, preset: str = "script",
     """
     prepared = prepare(model_data, preset)
     if preset == "script":
-        model, fold_models, folds = fit_with_folds(prepared)
+        *fold_models, model = fit_prepared(prepared, [start for _, start, _ in fold_plan(prepared.m)])
     else:
         model = fit_prepared(prepared)
     scored = narrow_scores(score(prepared.test, model))
@@ -194,7 +160,7 @@ def evaluate(spark: SparkSession, model_data: DataFrame, preset: str = "script",
     extras = {}
     if preset == "script":
         base = M.prior_baseline(spark, prepared.rows).first()
-        cv = M.cv_summary(fold_aucs(spark, prepared, fold_models, folds)).first()
+        cv = M.cv_summary(fold_aucs(spark, prepared, fold_models)).first()
         values += [("baseline_accuracy", base["accuracy"]), ("cv_auc_mean", cv["cv_auc_mean"]),
                    ("cv_auc_std", cv["cv_auc_std"])]
         extras["coefficients"] = coefficient_table(spark, model)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from rinkcast.operators import metrics as M
-from rinkcast.operators.model import balanced_weight, class_counts, fit_logistic, fit_logistic_groups, fit_scaler, score
+from rinkcast.operators.model import balanced_weight, class_counts, fit_logistic, fit_logistic_nested, fit_scaler, score, score_by_model
 
 
 def _frame(spark, x, y):
@@ -123,17 +123,30 @@ def test_cv_summary_null_fold(spark):
     assert r["folds"] == 2 and r["cv_auc_mean"] is None and r["cv_auc_std"] is None
 
 
-def test_group_fits_match_separate_fits(spark):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("balanced", [True, False])
+def test_models_fitted_together_match_newton_in_numpy(spark, balanced):
+    """Each model uses the rows before its own end; one column is constant at first, one always."""
     rng = np.random.default_rng(11)
-    x = rng.normal(size=(300, 3))
-    y = (x[:, 0] + rng.normal(size=300) > 0).astype(int)
-    df, cols = _frame(spark, x, y)
-    df = df.withColumn("g", (F.monotonically_increasing_id() % 3).cast("int"))
-    together = fit_logistic_groups(df, cols, balanced=True, group=F.col("g"))
-    for g in range(3):
-        alone = fit_logistic(df.filter(F.col("g") == g), cols, balanced=True)
-        assert np.abs(together[g].coef - alone.coef).max() < 1e-9
+    x = rng.normal(size=(400, 4)) * [1, 50, 1, 1] + [0, 3000, 0, 0]
+    x[:, 3], x[:150, 2] = 1.0, 5.0
+    y = (x[:, 0] + rng.normal(size=400) > 0.2).astype(int)
+    y[:20] = 1
+    cols, ends = [f"f{j}" for j in range(4)], [20, 150, 400, 275]
+    rows = [(*map(float, xi), int(yi), i) for i, (xi, yi) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols) + ", home_team_win int, place int").repartition(7)
+    models = fit_logistic_nested(df, cols, ends, "place", balanced=balanced)
+    assert models[0] is None
+    scored = score_by_model(df.withColumn("m", df["place"] % 4), models, "m").collect()
+    assert len(scored) == 300
+    for i, end in list(enumerate(ends))[1:]:
+        ones = y[:end].sum()
+        w = np.where(y[:end] == 1, end / (2 * ones), end / (2 * (end - ones))) if balanced else np.ones(end)
+        b = _numpy_fit(x[:end], y[:end].astype(float), w)
+        assert np.abs(models[i].coef - b[1:]).max() < 1e-8 and abs(models[i].intercept - b[0]) < 1e-8
+        sd = x[:end].std(0)
+        z = b[0] + (x - x[:end].mean(0)) / np.where(sd == 0, 1, sd) @ b[1:]
+        mine = {r["place"]: r["probability"] for r in scored if r["m"] == i}
+        assert all(mine[j] == pytest.approx(1 / (1 + np.exp(-z[j])), abs=1e-9) for j in range(i, 400, 4))
 
 
 def test_grouped_auc(spark):

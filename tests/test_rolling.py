@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from rinkcast.operators.rolling import prior_rolling_means, trailing_means
 from rinkcast.plans import features as FE
 from rinkcast.plans import features_sql as SQL
+from rinkcast.schemas import avg_columns
 from tests.helpers import assert_same_rows, log_rows
 
 
@@ -63,11 +64,19 @@ def test_later_rows_never_change_earlier_means(spark):
     assert [r["goals_for_avg5"] for r in a[:12]] == [r["goals_for_avg5"] for r in b[:12]]
 
 
-def test_teams_split_into_many_chunks_match_single_partitions(spark, sf001):
+def test_teams_split_into_many_chunks_match_sql(spark, sf001):
+    """Every row is a mark here, so each chunk has about eleven rows of its own and ten to look back on."""
     log = spark.read.parquet(f"{sf001}/team_game_log.parquet")
-    whole = prior_rolling_means(log, chunk_rows=1 << 62).toPandas()
-    split = prior_rolling_means(log, chunk_rows=7).toPandas()
-    assert_same_rows(whole, split)
+    split = prior_rolling_means(log, marks=1 << 20, chunk_marks=11).select(*FE.IDENTITY, *avg_columns()).toPandas()
+    con = duckdb.connect()
+    con.sql(f"create view team_game_log as select * from '{sf001}/team_game_log.parquet'")
+    assert_same_rows(con.sql(SQL.ROLLING_FEATURES_SQL).df(), split)
+
+
+def test_log_is_shuffled_once_for_the_windows(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/team_game_log.parquet")
+    plan = prior_rolling_means(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(team_id" in plan
 
 
 def test_rolling_features_match_sql(spark, sf001):
