@@ -1,10 +1,12 @@
 import datetime
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from rinkcast.plans import maintenance as MT
 from rinkcast.plans.quality import game_row_anomalies
+from rinkcast.sources.partitions import manifest, read_partitions, replace_partitions
 from tests.helpers import assert_same_rows, log_rows
 
 T = datetime.datetime(2024, 5, 1, 12, 0, 0, 123456)
@@ -47,14 +49,53 @@ def test_dedupe_keeps_first_loaded(spark):
     assert out == [(0, 3), (1, 1)]
 
 
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_rows_without_a_load_time_keep_their_values(spark):
+    plain = log_rows(spark, [{"game_id": "a", "team_id": 1, "goals_for": 3, "team_name": "A"}, {"game_id": "b", "team_id": 2, "goals_for": 4}])
+    undated = plain.withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    assert _rows(MT.dedupe_first_loaded(undated)) == _rows(MT.latest_loaded(undated)) == _rows(undated)
+    both = undated.withColumn("goals_for", F.lit(9).cast("bigint")).unionByName(plain)
+    assert _rows(MT.dedupe_first_loaded(both)) == _rows(MT.latest_loaded(both)) == _rows(plain)
+
+
 def test_upsert_is_idempotent_and_latest_wins(spark, sf0001, tmp_path):
     log = spark.read.parquet(f"{sf0001}/team_game_log.parquet")
+    undated = log.limit(5).withColumns({"loaded_at": F.lit(None).cast("timestamp"), "game_id": F.concat("game_id", F.lit("x"))})
+    log = log.unionByName(undated)
     merged = MT.upsert_log(spark, log, str(tmp_path / "target"), batches=3)
     latest = MT.latest_loaded(log)
-    assert merged.count() == latest.count()
-    key = ["game_id", "team_id", "loaded_at"]
-    assert sorted(map(tuple, merged.select(*key).collect()), key=str) == sorted(
-        map(tuple, latest.select(*key).collect()), key=str)
+    assert merged.columns == log.columns and merged.count() == latest.count()
+    assert _rows(merged) == _rows(latest)
+
+
+def test_small_batch_rewrites_only_its_season(spark, tmp_path):
+    target = str(tmp_path / "target")
+    MT.merge_batch(spark, target, log_rows(spark, [{"game_id": "1996020001", "team_id": 1, "loaded_at": T}, {"game_id": "x", "team_id": 1},
+                                                   {"game_id": "2025020001", "team_id": 1, "goals_for": 1, "loaded_at": T}]))
+    before = manifest(spark, target)
+    MT.merge_batch(spark, target, log_rows(spark, [{"game_id": "2025020001", "team_id": 1, "goals_for": 2, "loaded_at": T + datetime.timedelta(1)}]))
+    after = manifest(spark, target)
+    assert {part for (_, part), entry in after.items() if before[MT.TABLE, part] != entry} == {"2025_26"}
+    found = {r["game_id"]: r["goals_for"] for r in read_partitions(spark, target, MT.TABLE).collect()}
+    assert found == {"1996020001": None, "x": None, "2025020001": 2}
+
+
+def test_failed_replacement_changes_nothing(spark, tmp_path):
+    base = str(tmp_path / "set")
+    table = lambda *rows: spark.createDataFrame(list(rows), "season string, n int")
+    replace_partitions(base, {"a": table(("x", 1), ("y", 2)), "b": table(("x", 3))}, "season")
+    broken = table(("x", 9)).withColumn("n", F.raise_error(F.lit("broken")).cast("int"))
+    with pytest.raises(Exception):
+        replace_partitions(base, {"a": table(("x", 8)), "b": broken}, "season")
+    with pytest.raises(ValueError):
+        replace_partitions(base, {"a": table(("x", 8))}, "season", ["y"])
+    read = lambda name: sorted(tuple(r) for r in read_partitions(spark, base, name).collect())
+    assert (read("a"), read("b")) == ([("x", 1), ("y", 2)], [("x", 3)])
+    replace_partitions(base, {"a": table(), "b": table(("x", 4))}, "season", ["x"])
+    assert (read("a"), read("b")) == ([("y", 2)], [("x", 4)])
 
 
 def test_anomalies(spark):
