@@ -17,12 +17,13 @@ from rinkcast.operators.pairing import pair_rolled_rows
 from rinkcast.plans import collect as C
 from rinkcast.plans import features as FE
 from rinkcast.plans import maintenance as MT
+from rinkcast.plans import outlook as OU
 from rinkcast.plans import quality as Q
 from rinkcast.plans import season as S
 from rinkcast.plans import training as TR
-from rinkcast.schemas import RESPONSE_TABLES
+from rinkcast.schemas import LIVE_CRAWL, LIVE_END, LIVE_START, RESPONSE_TABLES, SEASON_END, SEASON_START
 from rinkcast.session import work_path
-from rinkcast.sources.responses import all_responses, current_responses, strict_pages
+from rinkcast.sources.responses import current_responses, read_responses, strict_pages
 from rinkcast.sources.store import read_committed
 from rinkcast.sources.tables import team_game_log
 
@@ -57,6 +58,10 @@ def prior_rolling_means_by_date(spark, base):
     return FE.prior_rolling_means_by_date(_log(spark, base))
 
 
+def rolling_form_by_season_reset(spark, base):
+    return FE.rolling_form_by_season(_log(spark, base))
+
+
 def team_current_form(spark, base):
     return FE.team_current_form(_log(spark, base))
 
@@ -270,10 +275,32 @@ def score_current_season(spark, base):
     return S.score_games(S.model_data_with_archive(spark, base, archive), model)
 
 
+def predict_upcoming_games(spark, base):
+    return OU.predict_upcoming(spark, base, work_path(spark, "upcoming"))[0]
+
+
+def project_season_wins(spark, base):
+    return OU.project_wins(*OU.predict_upcoming(spark, base, work_path(spark, "upcoming")))
+
+
+def backtest_seasons(spark, base):
+    return OU.backtest_seasons(spark, OU.whole_log(spark, base, _log(spark, base)))
+
+
 # Collection -----------------------------------------------------------------
 
+def collect_seasons(spark, base):
+    seasons = [("20252026", SEASON_START, SEASON_END), ("20262027", LIVE_START, LIVE_END)]
+    return C.collect_seasons(spark, base, seasons, work_path(spark, "seasons"), ("", LIVE_CRAWL))
+
+
+def player_season_totals(spark, base):
+    live = C.player_lines(spark, base, LIVE_START, LIVE_END, (LIVE_CRAWL,))
+    return I.player_season_totals(C.player_lines(spark, base).unionByName(live))
+
+
 def scan_payloads_lenient(spark, base):
-    return current_responses(all_responses(spark, base, RESPONSE_TABLES))
+    return current_responses(read_responses(spark, base, *RESPONSE_TABLES))
 
 
 def scan_payloads_strict(spark, base):
@@ -293,7 +320,6 @@ def flatten_schedule_detail(spark, base):
 
 
 def flatten_all_games(spark, base):
-    from rinkcast.schemas import SEASON_START
     from rinkcast.sources.responses import current_of
     return I.flatten_all_games(I.pages_between(current_of(spark, base, "schedule_responses"), SEASON_START, None))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkcast.functions.columns import season_label
 from rinkcast.functions.json import (
     absent_default,
     array_at,
@@ -95,6 +96,22 @@ def flatten_schedule(pages: DataFrame) -> DataFrame:
         "home_team_id", "away_team_id", "home_team", "away_team", "home_score", "away_score")
 
 
+def upcoming_games(pages: DataFrame) -> DataFrame:
+    """One row per regular-season game still to be played, from its first such listing.
+
+    A game that any page lists as finished isn't upcoming, nor is a postponed one.
+    """
+    listed = schedule_listings(pages)
+    typed = listed.select(*LISTING_ORDER, *[v.alias(k) for k, v in listing_columns(F.col("game")).items()])
+    payload = ["game_date_text", "home_team_id", "away_team_id"]
+    ahead = (F.col("game_type") == 2) & (F.col("game_state") == "FUT")
+    games = typed.filter(F.col("game_id").isNotNull()).groupBy("game_id").agg(
+        F.coalesce(F.bool_or(F.col("game_state") == "OFF"), F.lit(False)).alias("finished"),
+        F.min_by(F.struct(*payload), F.when(ahead, F.struct(*LISTING_ORDER))).alias("g"))
+    return games.filter(~F.col("finished") & F.col("g").isNotNull()).select(
+        "game_id", as_date(F.col("g.game_date_text")).alias("game_date"), "g.home_team_id", "g.away_team_id")
+
+
 def flatten_schedule_detail(pages: DataFrame) -> DataFrame:
     """Every completed regular-season listing, with type, state and venue; repeats kept."""
     listed = schedule_listings(pages)
@@ -253,3 +270,22 @@ def player_line_totals(lines: DataFrame) -> DataFrame:
     return keyed.groupBy("game_id", "team_id").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("hits", "blocked_shots", "giveaways", "takeaways", "pims")])
+
+
+def player_season_totals(lines: DataFrame) -> DataFrame:
+    """Every player's games, ice time and counts per season, whatever teams or names the lines show.
+
+    A game counts if the player was on the ice. Ice time is minutes and seconds; any
+    other text, and NULL counts, add nothing. Lines without a player are dropped.
+    """
+    clock = lambda part: F.regexp_extract("time_on_ice", "^([0-9]+):([0-9]+)$", part)
+    seconds = F.when(clock(1) != "", clock(1).cast("bigint") * 60 + clock(2).cast("bigint")).otherwise(0)
+    counts = [c for _, c in PLAYER_COUNTS + PLAYER_EXTRA]
+    timed = lines.filter(F.col("player_id").isNotNull()).withColumns({"season": season_label(F.col("game_id")), "seconds": seconds})
+    # By game first: a player's lines of one game meet, and distinct games are then a plain count.
+    games = timed.groupBy("season", "player_id", "game_id").agg(
+        F.max("player_name").alias("player_name"), F.max(F.col("seconds") > 0).cast("int").alias("played"),
+        *[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in ("seconds", *counts)])
+    return games.groupBy("season", "player_id").agg(
+        F.max("player_name").alias("player_name"), F.sum("played").alias("games"), F.sum("seconds").alias("seconds_on_ice"),
+        *[F.sum(c).alias(c) for c in counts])

@@ -87,7 +87,7 @@ def prior_rolling_means(
     means = []
     for n in windows:
         for j, s in enumerate(stats):
-            total = reduce(lambda x, y: x + y, [F.col(f"__before{i}")[j] for i in range(n, 0, -1)])
+            total = reduce(lambda x, y: x + y, [F.get(f"__before{i}", F.lit(j)) for i in range(n, 0, -1)])
             means.append(F.when(F.col(key).isNotNull(), total / F.lit(float(n))).alias(name(s, n)))
     return seen.select(*originals, *means)
 

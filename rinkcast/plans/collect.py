@@ -17,43 +17,43 @@ from rinkcast.sources.responses import (
     BadResponse,
     current_fields,
     current_of,
+    crawled,
     last_attempts,
     read_responses,
     strict_pages,
 )
 from rinkcast.session import stash
+from rinkcast.sources.partitions import read_partitions, replace_partitions
 from rinkcast.sources.store import commit_tables
 
 TOTALS = ["hits", "blocked_shots", "giveaways", "takeaways", "pims", "powerPlayGoals"]
 TEAM_GAME_COLUMNS = ["game_id", "game_date", *[c for _, c, _ in SUMMARY_FIELDS], *TOTALS]
 
 
-def season_pages(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END) -> DataFrame:
+def season_pages(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END, crawls=("",)) -> DataFrame:
     """Current schedule pages whose request date is in the collection range."""
-    return I.pages_between(current_of(spark, base, "schedule_responses"), start, end)
+    return I.pages_between(current_of(spark, base, "schedule_responses", crawls), start, end)
 
 
-def schedule(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END) -> DataFrame:
-    return I.flatten_schedule(season_pages(spark, base, start, end))
+def schedule(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END, crawls=("",)) -> DataFrame:
+    return I.flatten_schedule(season_pages(spark, base, start, end, crawls))
 
 
-def summaries(spark: SparkSession, base: str) -> DataFrame:
+def summaries(spark: SparkSession, base: str, crawls=("",)) -> DataFrame:
     """Team entries of each game's current summary."""
-    attempts = read_responses(spark, base, "summary_responses")
-    return current_fields(attempts, {"entries": I.summary_entries(F.col("parsed"))})
+    return current_fields(crawled(spark, base, "summary_responses", crawls), {"entries": I.summary_entries(F.col("parsed"))})
 
 
-def boxscores(spark: SparkSession, base: str) -> DataFrame:
+def boxscores(spark: SparkSession, base: str, crawls=("",)) -> DataFrame:
     """Side totals of each game's current boxscore."""
-    attempts = read_responses(spark, base, "boxscore_responses")
-    return current_fields(attempts, {"sides": I.boxscore_sides(F.col("parsed"))})
+    return current_fields(crawled(spark, base, "boxscore_responses", crawls), {"sides": I.boxscore_sides(F.col("parsed"))})
 
 
-def player_lines(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END) -> DataFrame:
+def player_lines(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END, crawls=("",)) -> DataFrame:
     """One row per player and completed regular-season game."""
-    attempts = read_responses(spark, base, "boxscore_responses")
-    games = I.flatten_schedule_detail(season_pages(spark, base, start, end))
-    return I.flatten_player_lines(games, current_fields(attempts, {"lines": I.player_lines(F.col("parsed"))}))
+    games = I.flatten_schedule_detail(season_pages(spark, base, start, end, crawls))
+    boxes = crawled(spark, base, "boxscore_responses", crawls)
+    return I.flatten_player_lines(games, current_fields(boxes, {"lines": I.player_lines(F.col("parsed"))}))
 
 
 def merge_team_game(team: DataFrame, totals: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def ordered(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def collect_lenient(spark: SparkSession, base: str, store: bool = False,
-                    start=SEASON_START, end=SEASON_END) -> dict[str, DataFrame]:
+                    start=SEASON_START, end=SEASON_END, crawls=("",)) -> dict[str, DataFrame]:
     """The four collection tables from current usable responses, skipping the rest.
 
     With ``store``, each step is written once to the shared checkpoint folder
@@ -76,39 +76,68 @@ def collect_lenient(spark: SparkSession, base: str, store: bool = False,
     def keep(df: DataFrame, label: str) -> DataFrame:
         return stash(df, label) if store else df
 
-    sched = keep(schedule(spark, base, start, end), "schedule")
-    team = keep(I.team_summaries(sched, summaries(spark, base)), "team_gamelog")
-    totals = keep(I.boxscore_team_totals(sched, boxscores(spark, base)), "team_from_players")
+    sched = keep(schedule(spark, base, start, end, crawls), "schedule")
+    team = keep(I.team_summaries(sched, summaries(spark, base, crawls)), "team_gamelog")
+    totals = keep(I.boxscore_team_totals(sched, boxscores(spark, base, crawls)), "team_from_players")
     return {"schedule": sched, "team_gamelog": team, "team_from_players": totals,
             "team_game": merge_team_game(team, totals)}
 
 
-def validate_strict(spark: SparkSession, base: str, start=SEASON_START, end=SEASON_END) -> DataFrame:
-    """Fail unless every in-range page and every scheduled game's summary and
-    boxscore have a usable final attempt; returns the schedule."""
+def strict_schedule(spark: SparkSession, base: str, last: dict[str, DataFrame], start: str, end: str, crawls=("",)) -> DataFrame:
+    """The schedule of a range of dates. Fails unless every page, and the summary and
+    boxscore of every game, have a usable final attempt. ``last`` holds those attempts by table."""
     day = F.try_to_date(F.col("request_key"), "yyyy-MM-dd")
-    in_range = day.isNotNull() & (day >= F.lit(start).cast("date")) & \
-        (day <= F.lit(end).cast("date"))
-    pages = strict_pages(spark, base, "schedule_responses", in_range)
-    sched = I.flatten_schedule(pages)
-    for table in ("summary_responses", "boxscore_responses"):
-        last = last_attempts(read_responses(spark, base, table))
-        games = sched.select("game_id")
-        checked = games.join(last, games["game_id"] == last["request_key"], "left")
-        bad = checked.filter(F.col("ok").isNull() | ~F.col("ok")).select(
-            "game_id", "status").limit(5).collect()
+    in_range = F.coalesce(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(False))
+    games = stash(I.flatten_schedule(strict_pages(spark, base, "schedule_responses", in_range, crawls)), "schedule")
+    for table, attempts in last.items():
+        checked = games.select("game_id").join(attempts, games["game_id"] == attempts["request_key"], "left")
+        bad = checked.filter(F.col("ok").isNull() | ~F.col("ok")).select("game_id", "status").limit(5).collect()
         if bad:
             raise BadResponse(f"{table}: missing or failed final attempt for games {bad}")
-    return sched
+    return games
+
+
+def final_attempts(spark: SparkSession, base: str, crawls=("",)) -> dict[str, DataFrame]:
+    """The last attempt at each game's summary and boxscore."""
+    return {t: stash(last_attempts(crawled(spark, base, t, crawls), ["request_key"]), "last_attempts")
+            for t in ("summary_responses", "boxscore_responses")}
 
 
 def collect_strict(spark: SparkSession, base: str, store: bool = False,
                    start=SEASON_START, end=SEASON_END) -> dict[str, DataFrame]:
     """As ``collect_lenient`` after strict validation (current = last attempt then)."""
-    validate_strict(spark, base, start, end)
+    strict_schedule(spark, base, final_attempts(spark, base), start, end)
     return collect_lenient(spark, base, store, start, end)
 
 
+def collect_seasons(spark: SparkSession, base: str, seasons: list[tuple[str, str, str]], output: str, crawls=("",)) -> DataFrame:
+    """Strictly collect several seasons, and store them in place of earlier versions.
+
+    ``seasons`` lists (season, first date, last date), such as ("20252026", "2025-10-01",
+    "2026-04-30"); the dates bound the requested schedule pages. A season's rows depend on
+    its own dates only. The four tables are stored under ``output`` by season label
+    (2025_26). All listed seasons are replaced together, or none if any check fails;
+    others stay as they are. Returns the team game rows of the listed seasons.
+    """
+    labels = [f"{season[:4]}_{season[-2:]}" for season, _, _ in seasons]
+    if len(set(labels)) < len(labels):
+        raise ValueError(f"a season is listed twice: {labels}")
+    last = final_attempts(spark, base, crawls)
+    games = None
+    for label, (_, start, end) in zip(labels, seasons):
+        found = strict_schedule(spark, base, last, start, end, crawls).select(F.lit(label).alias("season"), "*")
+        games = found if games is None else games.unionByName(found)
+    # Bodies are unpacked once for all seasons. A game on the pages of two seasons belongs to both.
+    ids = games.select("game_id", "game_date").dropDuplicates(["game_id"])
+    team = stash(I.team_summaries(ids, summaries(spark, base, crawls)), "team_gamelog").drop("game_date")
+    totals = stash(I.boxscore_team_totals(ids, boxscores(spark, base, crawls)), "team_from_players")
+    team = games.select("season", "game_id", "game_date").join(team, "game_id")
+    tables = {"schedule": games, "team_gamelog": team, "team_from_players": games.select("season", "game_id").join(totals, "game_id"),
+              "team_game": team.join(totals, ["game_id", "team_id"], "left").select("season", *TEAM_GAME_COLUMNS)}
+    replace_partitions(output, tables, "season", labels)
+    return read_partitions(spark, output, "team_game", labels)
+
+
 def collect_season(spark: SparkSession, base: str, output: str | None = None,
                    strict: bool = True, start=SEASON_START, end=SEASON_END) -> DataFrame:
     """Collect the games on schedule pages requested for ``start`` to ``end``, both included.
@@ -151,7 +180,7 @@ def missing_game_responses(spark: SparkSession, base: str) -> DataFrame:
     out = None
     for endpoint, table in (("summary", "summary_responses"), ("boxscore", "boxscore_responses")):
         attempts = read_responses(spark, base, table)
-        last = last_attempts(attempts).select("request_key", "attempts", F.col("status").alias("last_status"))
+        last = last_attempts(attempts, ["request_key"]).select("request_key", "attempts", F.col("status").alias("last_status"))
         joined = games.join(last, games["game_id"] == last["request_key"], "left")
         current = current_fields(attempts, {}).select(F.col("request_key").alias("__k"))
         missing = joined.join(current, joined["game_id"] == current["__k"], "left_anti")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkcast.functions.columns import season_label
 from rinkcast.operators.pairing import (
     assign_sides,
     attach_rolling,
     label_home_win,
-    model_columns,
     pair_rolled_rows,
 )
 from rinkcast.operators.rolling import prior_rolling_means, trailing_means
@@ -58,6 +58,16 @@ def prior_rolling_means_by_date(log: DataFrame) -> DataFrame:
         *IDENTITY, *avg_columns())
 
 
+def rolling_form_by_season(log: DataFrame) -> DataFrame:
+    """As ``build_rolling_features``, but a team's history starts anew each season.
+
+    Games whose id tells no season count as one season.
+    """
+    season = season_label(F.col("game_id"))
+    keyed = log.withColumns({"season": season, "team_season": F.when(F.col("team_id").isNotNull(), F.struct("team_id", season.alias("season")))})
+    return prior_rolling_means(keyed, ROLLING_STATS, WINDOWS, "team_season", GAME_ORDER).select("season", *IDENTITY, *avg_columns())
+
+
 def team_current_form(log: DataFrame) -> DataFrame:
     """Each team's means over its latest 5 and 10 logged games, going into its next one."""
     form = trailing_means(log, ROLLING_STATS, WINDOWS, "team_id", GAME_ORDER)
@@ -74,16 +84,6 @@ def build_model_data(log: DataFrame, side_order=("team_id", "loaded_at")) -> Dat
     return pair_rolled_rows(rolled, side_order)
 
 
-def build_model_data_joined(log: DataFrame, rolling: DataFrame) -> DataFrame:
-    """Matchup rows from a log and a separately stored rolling export (joined path)."""
-    from rinkcast.operators.pairing import pair_games
-    from rinkcast.functions.columns import nan_as_null
-    from rinkcast.schemas import BASE_STATS
-
-    sided = attach_rolling(assign_sides(nan_as_null(log, BASE_STATS)), rolling)
-    return pair_games(sided).select(*model_columns())
-
-
 def side_rows(log: DataFrame) -> DataFrame:
     """Each game's first two rows by team id, numbered and labelled home and away."""
     return assign_sides(log).select("game_id", "team_id", "team_name", "game_date",

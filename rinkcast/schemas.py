@@ -109,6 +109,11 @@ RESPONSE_TABLES = [
 SEASON_START = "2025-10-01"
 SEASON_END = "2026-04-30"
 
+# The season in progress: its responses lie in tables with this prefix. Collection window, inclusive.
+LIVE_CRAWL = "live_"
+LIVE_START = "2026-10-01"
+LIVE_END = "2027-04-30"
+
 # Feature presets: name -> (prefixes, suffixes); a column is chosen when it
 # starts with one prefix and, if suffixes are given, ends with one suffix.
 FEATURE_PRESETS = {

@@ -22,14 +22,22 @@ from rinkcast.sources.tables import read_table
 KEY = ["league_code", "request_key"]
 
 
-def read_responses(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """One response table, with ``source`` (its name) and a ``league_code`` column."""
-    df = read_table(spark, base, table)
-    if "league_code" not in df.columns:
-        df = df.withColumn("league_code", F.lit(None).cast("string"))
-    return df.withColumn("source", F.lit(table)).select(
-        "source", "response_id", "request_key", "league_code", F.col("status").cast("int").alias("status"),
-        "fetched_at", "body")
+def read_responses(spark: SparkSession, base: str, *tables: str) -> DataFrame:
+    """Attempts of response tables, with ``source`` (the table's name) and a ``league_code`` column."""
+    found = None
+    for table in tables:
+        df = read_table(spark, base, table)
+        if "league_code" not in df.columns:
+            df = df.withColumn("league_code", F.lit(None).cast("string"))
+        df = df.select(F.lit(table).alias("source"), "response_id", "request_key", "league_code",
+                       F.col("status").cast("int").alias("status"), "fetched_at", "body")
+        found = df if found is None else found.unionByName(df)
+    return found
+
+
+def crawled(spark: SparkSession, base: str, table: str, crawls=("",)) -> DataFrame:
+    """Attempts of ``table`` from several crawls, each stored under a prefix of the table's name."""
+    return read_responses(spark, base, *[crawl + table for crawl in crawls])
 
 
 def usable(status: Column | None = None, body: Column | None = None) -> Column:
@@ -61,9 +69,9 @@ def current_fields(attempts: DataFrame, fields: dict[str, Column], keys=("reques
     return _chosen(attempts, keys, F.col("ok"), fields).select(*keys, *fields)
 
 
-def last_attempts(attempts: DataFrame, keys=None) -> DataFrame:
+def last_attempts(attempts: DataFrame, keys=KEY) -> DataFrame:
     """One row per key from its latest attempt, usable or not, with ``status``, ``ok`` and ``attempts``."""
-    return _chosen(attempts, keys or ["source", *KEY], F.lit(True), {})
+    return _chosen(attempts, keys, F.lit(True), {"source": F.col("source")})
 
 
 def with_bodies(chosen: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -77,27 +85,19 @@ def with_bodies(chosen: DataFrame, attempts: DataFrame) -> DataFrame:
     return bodies.join(stash(chosen, "chosen"), ["source", "response_id"])
 
 
-def current_responses(attempts: DataFrame, keys=None) -> DataFrame:
+def current_responses(attempts: DataFrame, keys=("source", *KEY)) -> DataFrame:
     """One row per key with a usable attempt: that key's current response.
 
     Adds ``attempts``, the number of attempts of the key, usable or not.
     """
-    keys = keys or ["source", *KEY]
-    return with_bodies(_chosen(attempts, keys, F.col("ok"), {}), attempts).select(
+    source = {} if "source" in keys else {"source": F.col("source")}
+    return with_bodies(_chosen(attempts, keys, F.col("ok"), source), attempts).select(
         *keys, "response_id", "fetched_at", "body", "attempts")
 
 
-def current_of(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Current responses of one table."""
-    return current_responses(read_responses(spark, base, table))
-
-
-def all_responses(spark: SparkSession, base: str, tables) -> DataFrame:
-    out = None
-    for t in tables:
-        df = read_responses(spark, base, t)
-        out = df if out is None else out.unionByName(df)
-    return out
+def current_of(spark: SparkSession, base: str, table: str, crawls=("",)) -> DataFrame:
+    """Current responses of one table, or of its crawls together."""
+    return current_responses(crawled(spark, base, table, crawls), KEY)
 
 
 class BadResponse(RuntimeError):
@@ -105,9 +105,9 @@ class BadResponse(RuntimeError):
 
 
 def strict_pages(spark: SparkSession, base: str, table: str = "schedule_responses",
-                 in_range: Column | None = None) -> DataFrame:
+                 in_range: Column | None = None, crawls=("",)) -> DataFrame:
     """Current pages per key, failing when any key's last attempt is unusable."""
-    attempts = read_responses(spark, base, table)
+    attempts = crawled(spark, base, table, crawls)
     last = last_attempts(attempts)
     if in_range is not None:
         last = last.filter(in_range)
