@@ -14,9 +14,10 @@ import hashlib
 import json
 import re
 import struct
-from collections import deque
+from array import array
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -28,8 +29,12 @@ from rinkcast.llm.words import with_id
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Finds a space that another white space or the end follows.
 LOOSE = re.compile(r" (?:\s|\Z)").search
-#: Words and prefixes kept for reuse in one Python worker.
-MOST_WORDS, MOST_PREFIXES = 250_000, 1_200_000
+#: Words, prefixes and tested pairs kept for reuse in one Python worker: some 100 bytes each.
+MOST_WORDS, MOST_PREFIXES, MOST_PAIRS = 100_000, 250_000, 400_000
+#: Longer pieces and words aren't kept.
+LONG = 256
+#: Token ids that one output batch holds, in bytes.
+BATCH_BYTES = 4 << 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -57,7 +62,8 @@ class Words(dict):
         ids = self.before.get(word)
         if ids is None:
             ids = b"".join(map(self.encoder._piece, self.encoder.split(" " + word)))
-        self[word] = ids
+        if len(word) <= LONG:
+            self[word] = ids
         return ids
 
 
@@ -90,42 +96,42 @@ class Encoder:
         self._forget()
 
     def _build_automaton(self) -> None:
-        """States are prefixes of tokens; ``ends`` lists the tokens that end in a state, longest first."""
-        self.step: list[dict[int, int]] = [{}]
-        own: list[int | None] = [None]
+        """States are prefixes of tokens; ``ends`` lists the tokens that end in a state, longest first.
+
+        All steps share one table, from (state, byte) to the next state.
+        """
+        step = self.step = {}
+        own, depth = [None], [0]
         for token, i in self.ids.items():
             if i not in self.rank:
                 continue
             state = 0
-            for byte in token:
-                after = self.step[state].get(byte)
-                if after is None:
-                    after = self.step[state][byte] = len(self.step)
-                    self.step.append({})
+            for at, byte in enumerate(token, 1):
+                edge = state << 8 | byte
+                state = step.get(edge)
+                if state is None:
+                    state = step[edge] = len(own)
                     own.append(None)
-                state = after
+                    depth.append(at)
             own[state] = i
-        self.shorter, self.ends = [0] * len(own), [()] * len(own)
-        queue = deque([0])
-        while queue:
-            state = queue.popleft()
-            for byte, after in self.step[state].items():
-                self.shorter[after] = self._next(self.shorter[state], byte) if state else 0
-                mine = () if own[after] is None else ((own[after], len(self.tokens[own[after]])),)
-                self.ends[after] = mine + self.ends[self.shorter[after]]
-                queue.append(after)
+        self.shorter, self.ends = array("i", bytes(4 * len(own))), [()] * len(own)
+        for edge, after in sorted(step.items(), key=lambda e: depth[e[1]]):
+            state, byte = edge >> 8, edge & 255
+            self.shorter[after] = self._next(self.shorter[state], byte) if state else 0
+            longer = self.ends[self.shorter[after]]
+            self.ends[after] = longer if own[after] is None else ((own[after], depth[after]), *longer)
 
     def _next(self, state: int, byte: int) -> int:
-        while byte not in self.step[state]:
-            if not state:
-                return 0
+        while True:
+            after = self.step.get(state << 8 | byte)
+            if after is not None or not state:
+                return after or 0
             state = self.shorter[state]
-        return self.step[state][byte]
 
     def _forget(self) -> None:
         """Start the tree of prefixes anew."""
         self.children: dict[int, int] = {}
-        self.states, self.token, self.size = [0], [-1], [0]
+        self.states, self.token, self.size = array("i", [0]), array("i", [-1]), array("i", [0])
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether BPE leaves ``left`` and ``right`` side by side.
@@ -152,25 +158,33 @@ class Encoder:
         self.compatible[key] = fine
         return fine
 
+    def _last_token(self, state: int, depth: int, token_before) -> tuple[int, int]:
+        """The last token, and its size, of a prefix of ``depth`` bytes that leads to ``state``.
+
+        ``token_before(n)`` tells the last token of the prefix that is ``n`` bytes shorter.
+        """
+        for token, size in self.ends[state]:
+            if size == depth:
+                break
+            left = token_before(size)
+            fine = self.compatible.get(left << 32 | token)
+            if fine or fine is None and self._compatible(left, token):
+                break
+        return token, size
+
     def _piece(self, piece: str) -> bytes:
         """Ids of one piece as little-endian 32-bit integers."""
+        raw = piece.encode()
+        if len(raw) > LONG:
+            return self._long_piece(raw)
         children, states, tokens, sizes = self.children, self.states, self.token, self.size
         node, path = 0, [0]
-        for byte in piece.encode():
+        for byte in raw:
             edge = node << 8 | byte
             after = children.get(edge)
             if after is None:
-                state = self.step[states[node]].get(byte)
-                if state is None:
-                    state = self._next(states[node], byte)
-                depth = len(path)
-                for token, size in self.ends[state]:
-                    if size == depth:
-                        break
-                    left = tokens[path[-size]]
-                    fine = self.compatible.get(left << 32 | token)
-                    if fine or fine is None and self._compatible(left, token):
-                        break
+                state = self._next(states[node], byte)
+                token, size = self._last_token(state, len(path), lambda n: tokens[path[-n]])
                 after = children[edge] = len(states)
                 states.append(state)
                 tokens.append(token)
@@ -185,6 +199,23 @@ class Encoder:
         ids.reverse()
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _long_piece(self, raw: bytes) -> bytes:
+        """As ``_piece``, with 8 bytes for each prefix and nothing kept."""
+        tokens, sizes, state = array("i", [-1]), array("i", [0]), 0
+        for depth, byte in enumerate(raw, 1):
+            state = self._next(state, byte)
+            token, size = self._last_token(state, depth, lambda n: tokens[-n])
+            tokens.append(token)
+            sizes.append(size)
+            if len(self.compatible) > MOST_PAIRS:
+                self.compatible.clear()
+        ids, at = array("I"), len(raw)
+        while at:
+            ids.append(tokens[at])
+            at -= sizes[at]
+        ids.reverse()
+        return np.array(ids, "<u4").tobytes()
+
     def _plain(self, text: str) -> bytes:
         """Ids of a text without special tokens.
 
@@ -193,7 +224,7 @@ class Encoder:
         """
         if len(self.states) > MOST_PREFIXES:
             self._forget()
-        if len(self.compatible) > MOST_PREFIXES:
+        if len(self.compatible) > MOST_PAIRS:
             self.compatible.clear()
         words = self.words(text) if LOOSE(text) else text.split(" ")
         first = b"".join(map(self._piece, self.split(words[0])))
@@ -217,20 +248,26 @@ def encoder(definition: str) -> Encoder:
 
 
 def _encoded(shared, with_ids: bool):
+    names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * with_ids
+
     def run(batches):
         coder = encoder(shared.value)
         for batch in batches:
-            sizes, digests, decoded, ids = [], [], [], []
+            first, held, rows = 0, 0, []
             for text in batch.column(1):
                 found = coder.encode(text.as_py() or "")
-                sizes.append(len(found) // 4)
-                digests.append(hashlib.sha256(found).hexdigest())
-                decoded.append(hashlib.sha256(coder.decode(found).encode()).hexdigest())
-                if with_ids:
-                    ids.append(found)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.binary())] * with_ids,
-                                             names=["id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * with_ids)
+                decoded = hashlib.sha256(coder.decode(found).encode()).hexdigest()
+                rows.append((len(found) // 4, hashlib.sha256(found).hexdigest(), decoded, found if with_ids else None))
+                held += len(found)
+                if held > BATCH_BYTES:
+                    yield listed(batch.column(0).slice(first, len(rows)), rows)
+                    first, held, rows = first + len(rows), 0, []
+            yield listed(batch.column(0).slice(first), rows)
+
+    def listed(ids, rows):
+        columns = list(zip(*rows)) or [()] * 4
+        types = [pa.int64(), pa.string(), pa.string(), pa.binary()][:len(names) - 1]
+        return pa.RecordBatch.from_arrays([ids, *[pa.array(c, t) for c, t in zip(columns, types)]], names=names)
     return run
 
 

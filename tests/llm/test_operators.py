@@ -239,6 +239,23 @@ def test_bpe_matches_the_tokenizers_library(docs):
         assert r["decoded_sha256"] == hashlib.sha256(texts[r["doc_id"]].encode()).hexdigest()
 
 
+def test_bpe_of_long_texts_without_spaces(spark):
+    """Long pieces take their own path, which keeps nothing, and ids come in several batches."""
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    known = Tokenizer.from_file(path)
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(list("abcdeést"), 400_000)), "ab " * 700_000, "x" * 257, " " * 300 + "é" * 129, "7" * 1000]
+    with open(path) as file:
+        coder = Encoder(file.read())
+    kept = len(coder.states)
+    coder.encode(texts[0])
+    assert len(coder.states) == kept and len(coder.known) == 0
+    rows = encode_texts(spark.createDataFrame(list(enumerate(texts * 3)), "doc_id long, text string").coalesce(1), path).collect()
+    ids = [np.array(known.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert [r["ids"] for r in rows] == ids * 3
+
+
 def test_leaks(spark, docs):
     items = {i: words(100 + i, 12 + 5 * i, "q") for i in range(10)}
     bench = spark.createDataFrame([*items.items(), (50, None), (51, "")], "item_id long, text string")
