@@ -14,6 +14,8 @@ from rinkcast.llm.words import text_bytes, with_id
 
 SIZES, BITS = (4, 5, 6), 18
 SAMPLE = 20_000
+#: Tasks that share the sample. Each sends the driver a megabyte for every evaluation of the loss.
+PARTS = 8
 
 
 @dataclass
@@ -68,7 +70,7 @@ def _sloped(shared):
             off = 1 / (1 + np.exp(-np.clip(margins, -40, 40))) - labels
             slope[:-1] += np.bincount(codes, off[rows], 1 << BITS)
             slope[-1] += off.sum()
-        yield pa.RecordBatch.from_pydict({"loss": [loss], "slope": [slope.tobytes()]})
+        yield pa.RecordBatch.from_pydict({"loss": [loss], "slope": [slope.astype(np.float32).tobytes()]})
     return run
 
 
@@ -110,7 +112,7 @@ def train_toxicity(labelled: DataFrame, label_col: str = "toxic", text_col: str
     rows = labelled.select(F.col(label_col).cast("int").alias("label"),
                            F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).filter("label in (0, 1)")
     share = -(-rows.count() // most) or 1
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).repartition(16).persist()
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).repartition(PARTS).persist()
     try:
         counts, docs = np.zeros((2, 1 << BITS)), np.zeros(2)
         for r in sample.mapInArrow(_counted, "label int, docs bigint, counts binary").collect():
@@ -126,8 +128,8 @@ def train_toxicity(labelled: DataFrame, label_col: str = "toxic", text_col: str
         def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
             shared = labelled.sparkSession.sparkContext.broadcast(weights * scale)
             parts = held.mapInArrow(_sloped(shared), "loss double, slope binary").collect()
-            shared.unpersist()
-            slope = sum(np.frombuffer(r["slope"]) for r in parts)
+            shared.destroy()
+            slope = sum(np.frombuffer(r["slope"], np.float32).astype(np.float64) for r in parts)
             return sum(r["loss"] for r in parts) + float(ridge @ weights ** 2) / 2, slope * scale + ridge * weights
 
         try:
