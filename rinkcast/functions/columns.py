@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -29,13 +27,3 @@ def season_label(game_id: Column) -> Column:
     year = F.regexp_extract(game_id, r"^([0-9]{4})", 1)
     nxt = F.lpad(((year.cast("int") + 1) % 100).cast("string"), 2, "0")
     return F.when(year != "", F.concat(year, F.lit("_"), nxt))
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, keys) -> Column:
-    """Join condition on equal keys where NULL matches NULL."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def all_not_null(columns) -> Column:
-    """True when none of the columns is NULL."""
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns], F.lit(True))

@@ -46,8 +46,3 @@ def absent_default(v: Column, path: str, type_: str, default) -> Column:
 def as_date(text: Column) -> Column:
     """ISO date text as a DATE; NULL when absent or invalid."""
     return F.try_to_date(text, "yyyy-MM-dd")
-
-
-def text_as_decimal(v: Column, path: str) -> Column:
-    """A JSON integer as decimal text (e.g. a game id), NULL when absent."""
-    return field(v, path, "bigint").cast("string")

@@ -4,9 +4,6 @@ import pandas as pd
 
 from rinkcast.schemas import TEAM_GAME_LOG_SCHEMA
 
-STAT_DOUBLES = ["shots_for", "shots_against", "faceoff_win_pct", "power_play_pct", "penalty_kill_pct",
-                "point_pct", "hits", "blocked_shots", "giveaways", "takeaways", "pims", "powerPlayGoals"]
-
 
 def log_rows(spark, rows):
     """A team game log from dicts; missing columns are NULL."""
