@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.llm import recurrent as R
-from rinkcast.llm.sums import SCHEMA, summed, vector_rows
 from rinkcast.llm.words import hash_words, mix, slices, text_bytes, with_id, word_spans
+from rinkcast.operators.sums import SCHEMA, summed, vector_rows
 from rinkcast.session import stash
 
 END_WORD = np.uint64(1)
 #: Words whose counts every task knows.
 FREQUENT = 65_536
-#: Passes of the network over all training texts.
-ROUNDS = 2
+#: Shares of the training texts. The network learns from one after another, tasks agreeing in between.
+ROUNDS = 3
 
 
 def _tokens(column: pa.Array):
@@ -100,16 +100,17 @@ def _learned(shared):
         streams = [model.encode(words, tail) for batch in batches for _, _, words, tail, _ in _tokens(batch.column(0))]
         stream = np.concatenate(streams) if streams else np.empty(0, np.int64)
         if len(stream):
-            yield vector_rows(np.append(R.trained(network, stream).astype(np.float64), 1.0)[None] * len(stream))
+            yield vector_rows(np.append(R.trained(network, stream).astype(np.float64), 1.0) * len(stream))
     return run
 
 
 def train_language_model(texts: DataFrame, text_col: str = "text") -> LanguageModel:
     """Count all words of ``texts`` and train the network on them.
 
-    The network is trained in rounds: each task makes a pass over its texts from the
-    common parameters, and the results are averaged by their number of words. Every
-    training text is read in every round. NULL texts count as empty.
+    The network makes one pass over the training texts, in rounds. In each round every
+    task learns from its own texts of that round's share, beginning with the common
+    parameters, and the results are averaged by their number of words. NULL texts
+    count as empty.
     """
     spark = texts.sparkSession
     rows = texts.select(F.col(text_col).cast("string").alias("text"))
@@ -134,9 +135,10 @@ def train_language_model(texts: DataFrame, text_col: str = "text") -> LanguageMo
     order = np.argsort(words)
     network = R.initial(head, sizes[0])
     model = LanguageModel(None, words[order], n[order], targets[order], np.log10(sizes.sum(axis=0) + 1), total, distinct, network)
-    for _ in range(ROUNDS):
+    dealt = rows.withColumn("round", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(ROUNDS)))
+    for part in range(ROUNDS):
         shared = spark.sparkContext.broadcast((model, network))
-        found = summed(rows.mapInArrow(_learned(shared), SCHEMA), (1, R.PARAMETERS + 1))[0]
+        found = summed(dealt.filter(F.col("round") == part).select("text").mapInArrow(_learned(shared), SCHEMA), R.PARAMETERS + 1)
         if found[-1]:
             network = (found[:-1] / found[-1]).astype(np.float32)
     model.counts, model.network = counts, network
@@ -156,7 +158,7 @@ def _scored(shared):
                 inner = np.where(other, logs - model.tail_log[np.where(other, targets - R.HEAD, 0)], 0.0)
                 row = rows[:-1]
                 rare = np.add.reduceat(~known, row).astype(np.int32)
-                parts.append((np.diff(rows), np.add.reduceat(known.astype(np.int64), row), np.add.reduceat(logs, row),
+                parts.append((np.diff(rows), np.add.reduceat((known & (model.n[at] > 0)).astype(np.int64), row), np.add.reduceat(logs, row),
                               np.add.reduceat(inner, row), rare, words[~known].view(np.int64), targets))
             if not parts:
                 continue

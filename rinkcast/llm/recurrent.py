@@ -11,13 +11,16 @@ import numpy as np
 
 HIDDEN = 32
 #: Classes of frequent words, words in each, and classes of all others.
-HEAD_CLASSES, HEAD_SIZE, TAIL_CLASSES = 32, 32, 128
+HEAD_CLASSES, HEAD_SIZE, TAIL_CLASSES = 32, 32, 32
 HEAD = HEAD_CLASSES * HEAD_SIZE
 CLASSES = HEAD_CLASSES + TAIL_CLASSES
 #: Inputs: frequent words by rank, then the classes of others. The first word is the end of a text.
 INPUTS, END = HEAD + TAIL_CLASSES, 0
-WINDOW, LANES, RATE = 16, 64, 0.01
-SHAPES = {"input": (INPUTS, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN, CLASSES), "class_bias": (CLASSES,),
+#: Steps of a window, most texts read side by side, and the step size of the updates.
+WINDOW, LANES, RATE = 16, 512, 0.02
+#: Windows that a short stream is still cut into, by reading fewer texts side by side.
+WINDOWS = 64
+SHAPES = {"input": (INPUTS, HIDDEN), "gates": (HIDDEN, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "class": (HIDDEN, CLASSES), "class_bias": (CLASSES,),
           "word": (HEAD_CLASSES, HIDDEN, HEAD_SIZE), "word_bias": (HEAD_CLASSES, HEAD_SIZE)}
 PARAMETERS = sum(int(np.prod(s)) for s in SHAPES.values())
 
@@ -34,6 +37,7 @@ def views(flat: np.ndarray) -> dict[str, np.ndarray]:
 def initial(head_counts: np.ndarray, tail_counts: np.ndarray) -> np.ndarray:
     """Small random weights, with biases that start the model at the word frequencies."""
     flat = (np.random.default_rng(1).standard_normal(PARAMETERS) * 0.08).astype(np.float32)
+    views(flat)["input"][:] *= 6
     p, head = views(flat), head_counts.reshape(HEAD_CLASSES, HEAD_SIZE) + 0.01
     p["word_bias"][:] = np.log(head / head.sum(axis=1, keepdims=True))
     classes = np.concatenate([head.sum(axis=1), tail_counts + 1.0])
@@ -42,19 +46,26 @@ def initial(head_counts: np.ndarray, tail_counts: np.ndarray) -> np.ndarray:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
+    # States lie between -1 and 1, so logits stay far within these bounds; they only guard the exponential.
+    np.clip(logits, -60, 60, out=logits)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    logits /= logits @ np.ones((logits.shape[1], 1), logits.dtype)
     return logits
 
 
-def _step(p: dict, inputs: np.ndarray, state: np.ndarray):
-    """The next state, and what backpropagation needs."""
-    x, u = p["input"][inputs], state @ p["state"]
-    gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN]))
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = np.tanh(x[:, 2 * HIDDEN:] + reset * u[:, 2 * HIDDEN:])
-    return new + keep * (state - new), (keep, reset, new, u[:, 2 * HIDDEN:])
+def _step(table: np.ndarray, weights: np.ndarray, inputs: np.ndarray, state: np.ndarray):
+    """The next state, and what backpropagation needs. ``table`` holds what each input adds to the gates."""
+    x, u = table[inputs], state @ weights
+    gates = x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates += 1
+    gates *= 0.5
+    keep, reset, inner = gates[:, :HIDDEN], gates[:, HIDDEN:], u[:, 2 * HIDDEN:]
+    new = reset * inner
+    new += x[:, 2 * HIDDEN:]
+    np.tanh(new, out=new)
+    return new + keep * (state - new), (keep, reset, new, inner)
 
 
 def _outputs(p: dict, states: np.ndarray, targets: np.ndarray, grads: dict | None = None):
@@ -67,7 +78,7 @@ def _outputs(p: dict, states: np.ndarray, targets: np.ndarray, grads: dict | Non
         grads["class"] += states.T @ chance
         grads["class_bias"] += chance.sum(axis=0)
         slope = chance @ p["class"].T
-    order = np.argsort(classes, kind="stable")
+    order = np.argsort(classes.astype(np.int16), kind="stable")
     bounds = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
     own = order[:bounds[-1]]
     groups = [(k, slice(bounds[k], bounds[k + 1])) for k in np.flatnonzero(np.diff(bounds))]
@@ -95,31 +106,38 @@ def gradient(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: n
     state is cleared where a text begins.
     """
     p, slopes = views(flat), np.zeros_like(flat)
-    g, held, states = views(slopes), [], []
-    for step in inputs:
-        before = state * (step != END)[:, None]
-        state, kept = _step(p, step, before)
-        held.append((before, *kept))
-        states.append(state)
-    logs, outer = _outputs(p, np.concatenate(states), targets.ravel(), g)
-    outer, back = outer.reshape(len(inputs), -1, HIDDEN), np.zeros_like(state)
-    before, keep, reset, new, inner = (np.stack(x) for x in zip(*held))
-    by_new, by_keep, by_reset = (1 - keep) * (1 - new ** 2), (before - new) * keep * (1 - keep), inner * reset * (1 - reset)
-    by_input = np.empty((*inputs.shape, 3 * HIDDEN), flat.dtype)
-    by_state, carried, turned = np.empty_like(by_input), inputs != END, p["state"].T.copy()
+    g, table, held = views(slopes), p["input"] @ p["gates"], []
+    shape = (*inputs.shape, HIDDEN)
+    befores, states = np.empty(shape, flat.dtype), np.empty(shape, flat.dtype)
+    carried = (inputs != END)[:, :, None]
+    for t, step in enumerate(inputs):
+        np.multiply(state, carried[t], out=befores[t])
+        state, kept = _step(table, p["state"], step, befores[t])
+        states[t] = state
+        held.append(kept)
+    logs, outer = _outputs(p, states.reshape(-1, HIDDEN), targets.ravel(), g)
+    outer, back = outer.reshape(shape), np.zeros_like(state)
+    by_input, by_state = np.empty((2, *inputs.shape, 3 * HIDDEN), flat.dtype)
+    turned = p["state"].T.copy()
     for t in range(len(inputs) - 1, -1, -1):
-        back = back + outer[t]
-        d_new = back * by_new[t]
-        by_state[t, :, :HIDDEN] = back * by_keep[t]
-        by_state[t, :, HIDDEN:2 * HIDDEN] = d_new * by_reset[t]
-        by_state[t, :, 2 * HIDDEN:] = d_new * reset[t]
-        by_input[t, :, 2 * HIDDEN:] = d_new
-        back = (back * keep[t] + by_state[t] @ turned) * carried[t][:, None]
-    by_input[:, :, :2 * HIDDEN] = by_state[:, :, :2 * HIDDEN]
-    g["state"] += before.reshape(-1, HIDDEN).T @ by_state.reshape(-1, 3 * HIDDEN)
-    order = np.argsort(inputs, axis=None, kind="stable")
-    words, starts = np.unique(inputs.ravel()[order], return_index=True)
-    g["input"][words] = np.add.reduceat(by_input.reshape(-1, 3 * HIDDEN)[order], starts)
+        keep, reset, new, inner = held[t]
+        back += outer[t]
+        by_new = back * (1 - keep) * (1 - new * new)
+        by_input[t, :, :HIDDEN] = back * (befores[t] - new) * keep * (1 - keep)
+        by_input[t, :, HIDDEN:2 * HIDDEN] = by_new * inner * reset * (1 - reset)
+        by_input[t, :, 2 * HIDDEN:] = by_new
+        by_state[t, :, :2 * HIDDEN] = by_input[t, :, :2 * HIDDEN]
+        np.multiply(by_new, reset, out=by_state[t, :, 2 * HIDDEN:])
+        back *= keep
+        back += by_state[t] @ turned
+        back *= carried[t]
+    by_input, words = by_input.reshape(-1, 3 * HIDDEN), inputs.ravel()
+    g["state"] += befores.reshape(-1, HIDDEN).T @ by_state.reshape(-1, 3 * HIDDEN)
+    order = np.argsort(words.astype(np.int16), kind="stable")
+    starts = np.flatnonzero(np.diff(words[order], prepend=-1))
+    met, by_word = words[order[starts]], np.add.reduceat(by_input[order], starts)
+    g["gates"] += p["input"][met].T @ by_word
+    g["input"][met] = by_word @ p["gates"].T
     return -float(logs.sum()), slopes, state
 
 
@@ -129,7 +147,7 @@ def trained(flat: np.ndarray, stream: np.ndarray) -> np.ndarray:
     The stream is cut into lanes that run side by side, each carrying its state
     from window to window. The last lane is filled up from the stream's beginning.
     """
-    lanes = max(1, min(LANES, len(stream) // WINDOW))
+    lanes = max(1, min(LANES, len(stream) // (WINDOW * WINDOWS)))
     length = -(-len(stream) // lanes)
     targets = np.resize(stream, (lanes, length)).T
     inputs = np.concatenate([np.full((1, lanes), END, targets.dtype), targets[:-1]])
@@ -161,12 +179,13 @@ def log_likelihoods(flat: np.ndarray, targets: np.ndarray, rows: np.ndarray, poo
     always the first ones. States are carried through a whole text.
     """
     p, lengths = views(flat), np.diff(rows)
+    table = p["input"] @ p["gates"]
     order = np.argsort(-lengths, kind="stable")
     starts, running = rows[:-1][order], len(order) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), side="right")
     state, inputs = np.zeros((len(order), HIDDEN), np.float32), np.full(len(order), END)
     sums, held, size = np.zeros(len(order)), [], 0
     for t, n in enumerate(running.tolist()):
-        state, _ = _step(p, inputs[:n], state[:n])
+        state, _ = _step(table, p["state"], inputs[:n], state[:n])
         inputs = targets[starts[:n] + t]
         held.append((state, inputs))
         size += n
