@@ -215,15 +215,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     each. Rows that repeat an id are kept as they are. Other columns are ignored.
     Sets are told apart by 64-bit hashes.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    described = stash(_describe(texts, words, keyed=True), "signatures")
+    text = F.col(text_col).cast("string")
+    # The text's hash finds a row again whose id is NULL or repeated.
+    texts = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash")).alias("id"), text.alias("text"))
+    described = stash(_describe(texts, words, keyed=True).select("id.*", "n_shingles", "class", "values"), "signatures")
     filled = described.filter("n_shingles > 0")
-    classes = stash(filled.groupBy("class").agg(F.min("id").alias("least_id")), "classes")
+    classes = stash(filled.groupBy("class").agg(
+        F.min("id").alias("least_id"), F.max(F.struct("id", "text_hash")).alias("source")), "classes")
     keyed = filled.select("class", F.explode("values").alias("key"))
     met = keyed.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least < most").select("key")
     live = stash(keyed.join(met, "key").select("key", "class").distinct(), "tables")
-    wanted = live.select("class").distinct().join(classes, "class").select(F.col("least_id").alias("id"), "class")
-    sets = stash(_describe(texts.join(wanted.select("id"), "id", "left_semi"), words, keyed=False)
+    wanted = live.select("class").distinct().join(classes, "class").select("source", "class")
+    source = texts["id.id"].eqNullSafe(wanted["source.id"]) & (texts["id.text_hash"] == wanted["source.text_hash"])
+    sets = stash(_describe(texts.join(wanted, source, "left_semi"), words, keyed=False)
                  .join(wanted.select("class"), "class", "left_semi").dropDuplicates(["class"]), "sets")
     labels = _linked_classes(live, sets, percent)
     if labels is not None:

@@ -76,6 +76,16 @@ def test_large_group_of_altered_copies_matches_brute_force(spark, monkeypatch):
     assert 1 < len(set(least)) < len(least)
 
 
+def test_links_of_rows_without_an_id_are_kept(spark):
+    """The text between two others has no id of its own, and connects them."""
+    start = words(31, 60).split()
+    middle, last = start[:55] + words(32, 5, "m").split(), words(33, 5, "l").split() + start[5:55] + words(32, 5, "m").split()
+    texts = [(1, " ".join(start)), (None, " ".join(middle)), (None, " ".join(middle)), (2, " ".join(last)), (None, "apart from all")]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=2).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in found) == [
+        (0, 0, False), (0, 1, False), (0, 1, False), (1, 1, True), (2, 1, False)]
+
+
 def test_near_duplicates_match_brute_force(docs, nothing):
     rows = near_duplicates(docs, words=2).collect()
     sets = {}
