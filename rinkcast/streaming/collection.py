@@ -5,6 +5,10 @@ request key, the latest usable attempt in Spark's state store (fault tolerant
 through the query checkpoint); each micro-batch therefore carries only the
 keys whose current response changed. ``foreachBatch`` merges those into the
 stored current responses and rebuilds the rows of the affected games.
+
+Each batch writes a new version of the stored tables, so a run takes all files that
+have arrived as one batch unless told otherwise. Summaries and boxscores are unpacked as
+they arrive: the state and the stored tables hold their few fields, not the bodies.
 """
 
 from __future__ import annotations
@@ -16,22 +20,22 @@ from rinkcast.functions.json import parse_object
 from rinkcast.operators import ingest as I
 from rinkcast.plans.collect import TEAM_GAME_COLUMNS, merge_team_game
 from rinkcast.schemas import SEASON_END, SEASON_START
-from rinkcast.sources.responses import usable
-from rinkcast.streaming.stores import already_applied, has_version, read_version, write_version
+from rinkcast.session import stash
+from rinkcast.streaming.stores import already_applied, file_stream, has_version, read_version, write_version
 
 KEY = ["source", "league_code", "request_key"]
-CURRENT = ["response_id", "fetched_at", "body"]
+CURRENT = ["response_id", "fetched_at", "body", "entries", "sides"]
 
 
-def response_stream(spark: SparkSession, folders: dict, files_per_batch: int = 1) -> DataFrame:
+def response_stream(spark: SparkSession, folders: dict, files_per_batch: int | None = None) -> DataFrame:
     """Attempts of several response tables as one stream with a ``source`` column.
 
-    ``folders`` maps a source name to (folder, schema) of its arriving files.
+    ``folders`` maps a source name to (folder, schema) of its arriving files. With
+    ``files_per_batch``, a batch takes that many files of each at most.
     """
     out = None
     for source, (folder, schema) in folders.items():
-        df = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(folder))
+        df = file_stream(spark, folder, schema, files_per_batch)
         if "league_code" not in df.columns:
             df = df.withColumn("league_code", F.lit(None).cast("string"))
         df = df.select(F.lit(source).alias("source"), "league_code", "request_key", "response_id",
@@ -42,7 +46,12 @@ def response_stream(spark: SparkSession, folders: dict, files_per_batch: int = 1
 
 def current_updates(attempts: DataFrame) -> DataFrame:
     """Streaming aggregate: each key's latest usable attempt (changed keys per batch)."""
-    ok = attempts.filter(usable())
+    parsed = attempts.withColumn("parsed", F.when(F.col("status") == 200, parse_object(F.col("body"))))
+    of = lambda source, value: F.when(F.col("source") == source, value)
+    ok = parsed.filter(F.col("parsed").isNotNull()).select(
+        *KEY, "response_id", "fetched_at", of("schedule_responses", F.col("body")).alias("body"),
+        of("summary_responses", I.summary_entries(F.col("parsed"))).alias("entries"),
+        of("boxscore_responses", I.boxscore_sides(F.col("parsed"))).alias("sides"))
     best = ok.groupBy(*KEY).agg(
         F.max_by(F.struct(*CURRENT), F.struct("fetched_at", "response_id")).alias("__c"))
     return best.select(*KEY, *[F.col(f"__c.{c}").alias(c) for c in CURRENT])
@@ -82,7 +91,7 @@ class ScheduleSink:
         if already_applied(spark, self.state, epoch):
             return
         stored = read_version(spark, self.state, "current") if has_version(spark, self.state) else None
-        current = merge_current(stored, changed)
+        current = stash(merge_current(stored, changed), "current")
         write_version(self.state, epoch, {"current": current, "schedule": schedule_from(current)})
 
 
@@ -97,9 +106,11 @@ class TeamGameSink:
         if already_applied(spark, self.state, epoch):
             return
         first = not has_version(spark, self.state)
+        # Each of these has several readers below, and is computed once.
+        changed = stash(changed, "changed")
         stored = None if first else read_version(spark, self.state, "current")
-        current = merge_current(stored, changed)
-        schedule = schedule_from(current)
+        current = changed if first else stash(merge_current(stored, changed), "current")
+        schedule = stash(schedule_from(current), "schedule")
         if first:
             rows = self._rows(schedule, current)
         else:
@@ -112,11 +123,8 @@ class TeamGameSink:
 
     @staticmethod
     def _rows(schedule: DataFrame, current: DataFrame) -> DataFrame:
-        current = current.withColumn("parsed", parse_object(F.col("body")))
-        team = I.team_summaries(schedule, _of(current, "summary_responses").select(
-            "request_key", I.summary_entries(F.col("parsed")).alias("entries")))
-        totals = I.boxscore_team_totals(schedule, _of(current, "boxscore_responses").select(
-            "request_key", I.boxscore_sides(F.col("parsed")).alias("sides")))
+        team = I.team_summaries(schedule, _of(current, "summary_responses").select("request_key", "entries"))
+        totals = I.boxscore_team_totals(schedule, _of(current, "boxscore_responses").select("request_key", "sides"))
         return merge_team_game(team, totals).select(*TEAM_GAME_COLUMNS)
 
     @staticmethod
