@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from rinkcast.operators.rolling import prior_rolling_means, trailing_means
 from rinkcast.plans import features as FE
 from rinkcast.plans import features_sql as SQL
-from rinkcast.schemas import avg_columns
+from rinkcast.schemas import TEAM_GAME_LOG_SCHEMA, avg_columns
+from rinkcast.sources.store import committed_runs
+from rinkcast.streaming import rolling as SR
 from tests.helpers import assert_same_rows, log_rows
 
 
@@ -99,3 +101,11 @@ def test_current_form_equals_next_row_means(spark):
     df = _one_team(spark, list(range(1, 15)))
     form = trailing_means(df, ["goals_for"], (5, 10)).first()
     assert form["games"] == 14 and form["goals_for_avg5"] == 12.0 and form["goals_for_avg10"] == 9.5
+
+
+def test_waiting_log_files_make_one_batch(spark, tmp_path):
+    log = log_rows(spark, [{"game_id": f"g{i}", "team_id": 1, "goals_for": i} for i in range(6)])
+    log.repartition(3).write.parquet(f"{tmp_path}/log")
+    SR.rolling_stream(spark, f"{tmp_path}/log", TEAM_GAME_LOG_SCHEMA, f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+    assert len(committed_runs(spark, f"{tmp_path}/state")) == 1
+    assert {r["game_id"]: r["goals_for_avg5"] for r in SR.current_means(spark, f"{tmp_path}/state").collect()}["g5"] == 2.0
