@@ -80,3 +80,22 @@ def test_model_data_matches_sql(spark, sf001):
     expected = con.sql(SQL.MODEL_DATA_SQL).df()
     got = FE.build_model_data(spark.read.parquet(f"{sf001}/team_game_log.parquet")).toPandas()
     assert_same_rows(expected, got)
+
+
+def test_teams_and_games_may_go_on_in_the_next_batch(spark, sf0001):
+    """Tasks read two rows at a time here, so nearly every window, and many games, lie across batches."""
+    log = spark.read.parquet(f"{sf0001}/team_game_log.parquet")
+    log = log.unionByName(log.filter("game_id like '%7'"))
+    whole = FE.build_model_data(log).toPandas()
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "2")
+    try:
+        assert_same_rows(whole, FE.build_model_data(log).toPandas())
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_matchups_need_no_window_over_single_games(spark):
+    plan = FE.build_model_data(log_rows(spark, _rows("g1", [1, 2])))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
