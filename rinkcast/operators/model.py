@@ -38,12 +38,17 @@ def select_features(columns, preset: str = "script") -> list[str]:
             if c.startswith(prefixes) and (not suffixes or c.endswith(suffixes))]
 
 
-def complete_cases(df: DataFrame, features) -> DataFrame:
-    """Rows with no NULL (or NaN) among ``features``."""
+def is_complete(features) -> Column:
+    """True where no feature is NULL (or NaN)."""
     cond = F.lit(True)
     for c in features:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    return df.filter(cond)
+    return cond
+
+
+def complete_cases(df: DataFrame, features) -> DataFrame:
+    """Rows with no NULL (or NaN) among ``features``."""
+    return df.filter(is_complete(features))
 
 
 @dataclass
@@ -160,8 +165,11 @@ def fit_logistic_nested(train: DataFrame, features, ends, position: str, label:
     features, ends = list(features), np.asarray(list(ends), dtype=float)
     rows = train.select(F.col(position).cast("double"), F.col(label).cast("double"),
                         F.array(*[F.col(c).cast("double") for c in features]))
-    rows = rows.repartition(max(train.sparkSession.sparkContext.defaultParallelism, train.rdd.getNumPartitions())) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    # Large tables are read in enough parts already; dealing out their features anew would only move them.
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = rows.first()
         return [None] * len(ends) if first is None else _fit(rows, features, ends, np.array(first[2]), balanced, max_iter, tol)

@@ -23,6 +23,7 @@ from rinkcast.operators.model import (
     LogisticModel,
     complete_cases,
     fit_logistic_nested,
+    is_complete,
     score,
     score_by_model,
     select_features,
@@ -68,7 +69,22 @@ def prepare(model_data: DataFrame, preset: str = "script", enforce_minimum: bool
     rows, features = complete_rows(model_data, preset)
     # Store the complete rows first: sampling the index boundaries, counting
     # and numbering then all read the same stored rows.
-    stored = stash(row_index(stash(rows, "complete_rows"), ["game_id"]), "indexed_rows")
+    return _split(stash(rows, "complete_rows"), preset, features, enforce_minimum)
+
+
+def prepare_games(model_data: DataFrame, *presets: str) -> list[Prepared]:
+    """As ``prepare`` for each preset, but the rows hold no features, just game, label, position and split.
+
+    The matchup rows are computed once for all presets, and only a few bytes of each are stored.
+    """
+    features = {p: select_features(model_data.columns, p) for p in presets}
+    complete = [is_complete(f).alias(f"complete_{p}") for p, f in features.items()]
+    games = stash(label_home_win(model_data).select("game_id", LABEL, *complete), "complete_games")
+    return [_split(games.filter(f"complete_{p}").select("game_id", LABEL), p, f) for p, f in features.items()]
+
+
+def _split(rows: DataFrame, preset: str, features: list[str], enforce_minimum: bool = True) -> Prepared:
+    stored = stash(row_index(rows, ["game_id"]), "indexed_rows")
     n = stored.count()
     minimum = MIN_TRAIN_ROWS[preset]
     if enforce_minimum and n < minimum:

@@ -162,3 +162,14 @@ def test_fit_that_stops_short_of_the_optimum_fails(spark):
     rows = [(float(i % 7), float(i % 5), int(i % 3 == 0)) for i in range(60)]
     with pytest.raises(NotConverged):
         fit_logistic(spark.createDataFrame(rows, "a double, b double, home_team_win int"), ["a", "b"], max_iter=1)
+
+
+def test_games_of_all_presets_are_stored_without_features(spark, sf001):
+    from rinkcast.plans import features as FE
+    from rinkcast.plans import training as TR
+    data = FE.build_model_data(spark.read.parquet(f"{sf001}/team_game_log.parquet"))
+    script, notebook = TR.prepare_games(data, "script", "notebook")
+    assert script.rows.columns == notebook.rows.columns == ["game_id", "home_team_win", "row_index", "split"]
+    wide = TR.prepare(data, "script")
+    assert (script.n, script.m, script.features) == (wide.n, wide.m, wide.features)
+    assert wide.rows.select(*script.rows.columns).exceptAll(script.rows).isEmpty()
