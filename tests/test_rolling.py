@@ -109,3 +109,11 @@ def test_waiting_log_files_make_one_batch(spark, tmp_path):
     SR.rolling_stream(spark, f"{tmp_path}/log", TEAM_GAME_LOG_SCHEMA, f"{tmp_path}/state", f"{tmp_path}/checkpoint")
     assert len(committed_runs(spark, f"{tmp_path}/state")) == 1
     assert {r["game_id"]: r["goals_for_avg5"] for r in SR.current_means(spark, f"{tmp_path}/state").collect()}["g5"] == 2.0
+
+
+def test_streamed_ties_keep_the_order_of_the_batch_job(spark, tmp_path):
+    rows = [{"game_id": f"g{i // 4}", "team_id": 1, "goals_for": i * i} for i in range(40)]
+    for part in (rows[20:], rows[:20]):
+        log_rows(spark, part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        SR.rolling_stream(spark, f"{tmp_path}/log", TEAM_GAME_LOG_SCHEMA, f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+    assert_same_rows(FE.build_rolling_features(log_rows(spark, rows)).toPandas(), SR.current_means(spark, f"{tmp_path}/state").toPandas())
