@@ -99,3 +99,14 @@ def test_teams_and_games_may_go_on_in_the_next_batch(spark, sf0001):
 def test_matchups_need_no_window_over_single_games(spark):
     plan = FE.build_model_data(log_rows(spark, _rows("g1", [1, 2])))._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_means_in_one_array_pair_like_separate_ones(spark, sf001):
+    from rinkcast.operators.pairing import pair_rolled_rows
+    from rinkcast.operators.rolling import MEANS, prior_rolling_means
+    log = spark.read.parquet(f"{sf001}/team_game_log.parquet")
+    together = prior_rolling_means(log, together=True)
+    assert together.columns == [*log.columns, MEANS]
+    one, many = pair_rolled_rows(together), pair_rolled_rows(prior_rolling_means(log))
+    assert one.count() == many.count() > 0
+    assert one.exceptAll(many).isEmpty()
