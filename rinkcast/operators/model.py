@@ -64,14 +64,30 @@ class Scaler:
 
 def fit_scaler(train: DataFrame, features) -> Scaler:
     """Training mean and population standard deviation per feature; 0 becomes 1."""
-    aggs = []
-    for c in features:
-        aggs += [F.avg(c), F.stddev_pop(c)]
-    row = train.agg(*aggs).first()
-    mean = np.array([row[2 * i] for i in range(len(features))], dtype=float)
-    scale = np.array([row[2 * i + 1] for i in range(len(features))], dtype=float)
-    scale = np.where((scale == 0) | np.isnan(scale), 1.0, scale)
-    return Scaler(list(features), mean, scale)
+    features = list(features)
+    rows = _training_rows(train, F.lit(0), F.lit(0), features)
+    first = rows.first()
+    if first is None:
+        return Scaler(features, np.full(len(features), np.nan), np.ones(len(features)))
+    centre = np.array(first[2])
+    sums = summed(rows.mapInArrow(_moments(np.ones(1), centre), SUM_SCHEMA), 2 * (1 + 2 * len(features))).reshape(2, -1)
+    mean, scale = _scaling(sums.sum(0)[None], centre)
+    return Scaler(features, mean[0], scale[0])
+
+
+def _training_rows(train: DataFrame, position: Column, label: Column, features: list[str]) -> DataFrame:
+    values = F.array(*[F.col(c).cast("double") for c in features])
+    return train.select(position.cast("double").alias("position"), label.cast("double").alias("label"), values.alias("values"))
+
+
+def _scaling(sums: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Means and deviations from each model's row count and sums around ``centre``."""
+    n = len(centre)
+    sizes = np.maximum(sums[:, :1], 1)
+    means, squares = sums[:, 1:1 + n] / sizes, sums[:, 1 + n:] / sizes
+    spreads = squares - means ** 2
+    # What rounding leaves of a column that is constant for this model isn't a deviation.
+    return means + centre, np.sqrt(np.where(spreads > 1e-12 * squares, spreads, 1.0))
 
 
 def scaler_frame(spark, scaler: Scaler) -> DataFrame:
@@ -163,8 +179,7 @@ def fit_logistic_nested(train: DataFrame, features, ends, position: str, label:
     model that isn't the optimum.
     """
     features, ends = list(features), np.asarray(list(ends), dtype=float)
-    rows = train.select(F.col(position).cast("double"), F.col(label).cast("double"),
-                        F.array(*[F.col(c).cast("double") for c in features]))
+    rows = _training_rows(train, F.col(position), F.col(label), features)
     cores = train.sparkSession.sparkContext.defaultParallelism
     # Large tables are read in enough parts already; dealing out their features anew would only move them.
     if rows.rdd.getNumPartitions() < cores:
@@ -182,13 +197,8 @@ def _fit(rows: DataFrame, features: list[str], ends: np.ndarray, centre: np.ndar
     n, p, k = len(features), len(features) + 1, len(ends)
     # Sums around one of the rows, so that little is lost when squares are subtracted.
     sums = summed(rows.mapInArrow(_moments(ends, centre), SUM_SCHEMA), k * 2 * (1 + 2 * n)).reshape(k, 2, -1)
-    counts, both = sums[:, :, 0], sums.sum(1)
-    sizes = np.maximum(both[:, :1], 1)
-    means = both[:, 1:1 + n] / sizes
-    squares = both[:, 1 + n:] / sizes
-    spreads = squares - means ** 2
-    # What rounding leaves of a column that is constant for this model isn't a deviation.
-    means, scales = means + centre, np.sqrt(np.where(spreads > 1e-12 * squares, spreads, 1.0))
+    counts = sums[:, :, 0]
+    means, scales = _scaling(sums.sum(1), centre)
     weights = np.where(balanced, counts.sum(1) / (2 * np.maximum(counts.T, 1)), 1.0)
     live = [i for i in range(k) if counts[i].min() > 0]
     models: list[LogisticModel | None] = [None] * k
