@@ -5,9 +5,11 @@ row-number columns and the 24 differences), class-balanced weights, at least
 30 complete games, baseline and expanding-window cross-validation. 'notebook':
 the 48 rolling means only, unweighted, no minimum, with a confusion matrix.
 
-The complete, position-indexed rows are stored once in the shared checkpoint
-folder. That cuts the long feature lineage, so a lost executor recomputes from
-stored rows instead of from the raw log. The holdout model and those of all
+The complete rows are stored once in the shared checkpoint folder. That cuts the
+long feature lineage, so a lost executor recomputes from stored rows instead of from
+the raw log. Positions are found for the games' ids alone. The ids at the ends of the
+training and test blocks then tell which block a row is in, so features are never shuffled
+or stored again. The holdout model and those of all
 folds are fitted together, each on the rows before its own end.
 """
 
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkcast.operators import metrics as M
@@ -44,17 +46,37 @@ class NotEnoughGames(ValueError):
 class Prepared:
     preset: str
     features: list[str]
-    rows: DataFrame          # game_id, label, row_index, split, features (stored)
+    stored: DataFrame        # game_id, label, and features where the preparation kept them
+    games: DataFrame         # game_id, label, row_index, split (stored)
     n: int
     m: int
+    first: dict[int, str]    # the game at the start of each block, by its position
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows with their position and split."""
+        if self.stored.columns == ["game_id", LABEL]:
+            return self.games
+        return self.games.join(self.stored.drop(LABEL), "game_id")
 
     @property
     def train(self) -> DataFrame:
-        return self.rows.filter(F.col("split") == "train")
+        return self.stored.filter(~self.reached(self.m))
 
     @property
     def test(self) -> DataFrame:
-        return self.rows.filter(F.col("split") == "test")
+        return self.stored.filter(self.reached(self.m))
+
+    def reached(self, position: int) -> Column:
+        """Whether a row stands at the start of the block at ``position``, or later."""
+        return F.col("game_id") >= F.lit(self.first[position]) if position in self.first else F.lit(False)
+
+    def fit(self, ends) -> list[LogisticModel | None]:
+        """One model per block start in ``ends``, from the rows before it."""
+        starts = sorted(set(ends))
+        block = sum((self.reached(p).cast("int") for p in starts), F.lit(0))
+        return fit_logistic_nested(self.train.withColumn("block", block), self.features, [starts.index(e) + 1 for e in ends],
+                                   "block", LABEL, BALANCED[self.preset])
 
 
 def complete_rows(model_data: DataFrame, preset: str) -> tuple[DataFrame, list[str]]:
@@ -65,7 +87,10 @@ def complete_rows(model_data: DataFrame, preset: str) -> tuple[DataFrame, list[s
 
 
 def prepare(model_data: DataFrame, preset: str = "script", enforce_minimum: bool = True) -> Prepared:
-    """Complete rows with their chronological position and train/test split, stored once."""
+    """Complete rows, stored once, with their chronological position and train/test split.
+
+    ``model_data`` has one row per game.
+    """
     rows, features = complete_rows(model_data, preset)
     # Store the complete rows first: sampling the index boundaries, counting
     # and numbering then all read the same stored rows.
@@ -84,19 +109,22 @@ def prepare_games(model_data: DataFrame, *presets: str) -> list[Prepared]:
 
 
 def _split(rows: DataFrame, preset: str, features: list[str], enforce_minimum: bool = True) -> Prepared:
-    stored = stash(row_index(rows, ["game_id"]), "indexed_rows")
-    n = stored.count()
+    indexed = stash(row_index(rows.select("game_id", LABEL), ["game_id"]), "indexed_games")
+    n = indexed.count()
     minimum = MIN_TRAIN_ROWS[preset]
     if enforce_minimum and n < minimum:
         raise NotEnoughGames(
             f"only {n} complete games for preset '{preset}'; at least {minimum} are needed")
-    return Prepared(preset, features, chronological_split(stored, n), n, train_rows(n))
+    m = train_rows(n)
+    # A handful of positions: where the test rows begin, and where each fold's do.
+    starts = {m, *(start for _, start, _ in fold_plan(m))}
+    first = {r["row_index"]: r["game_id"] for r in indexed.filter(F.col("row_index").isin(starts)).collect()}
+    return Prepared(preset, features, rows, chronological_split(indexed, n), n, m, first)
 
 
 def fit_prepared(prepared: Prepared, ends=()) -> LogisticModel | list[LogisticModel | None]:
-    """The holdout model, from all training rows; with ``ends``, also one from the rows before each of them."""
-    models = fit_logistic_nested(prepared.train, prepared.features, [*ends, prepared.m], "row_index", LABEL,
-                                 BALANCED[prepared.preset])
+    """The holdout model, from all training rows; with ``ends``, also one from the rows before each fold start in it."""
+    models = prepared.fit([*ends, prepared.m])
     if models[-1] is None:
         raise ValueError("training rows hold a single outcome class; the model is undefined")
     return models if ends else models[-1]
@@ -110,11 +138,10 @@ def fold_aucs(spark: SparkSession, prepared: Prepared, models: list[LogisticMode
     """
     plan = fold_plan(prepared.m)
     if models is None:
-        models = fit_logistic_nested(prepared.train, prepared.features, [start for _, start, _ in plan], "row_index", LABEL,
-                                     BALANCED[prepared.preset])
+        models = prepared.fit([start for _, start, _ in plan])
     fold = None
     for f, start, end in plan:
-        inside = (F.col("row_index") >= start) & (F.col("row_index") < end)
+        inside = prepared.reached(start) & ~prepared.reached(end)
         fold = F.when(inside, f) if fold is None else fold.when(inside, f)
     tests = narrow_scores(score_by_model(prepared.train.withColumn("fold", fold), models[:len(plan)], "fold"), ["fold"])
     aucs = {r["fold"]: r["roc_auc"] for r in M.roc_auc(tests, by="fold").collect()}
@@ -175,7 +202,7 @@ def evaluate(spark: SparkSession, model_data: DataFrame, preset: str = "script",
               ("roc_auc", auc["roc_auc"])]
     extras = {}
     if preset == "script":
-        base = M.prior_baseline(spark, prepared.rows).first()
+        base = M.prior_baseline(spark, prepared.games).first()
         cv = M.cv_summary(fold_aucs(spark, prepared, fold_models)).first()
         values += [("baseline_accuracy", base["accuracy"]), ("cv_auc_mean", cv["cv_auc_mean"]),
                    ("cv_auc_std", cv["cv_auc_std"])]

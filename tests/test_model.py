@@ -173,3 +173,14 @@ def test_games_of_all_presets_are_stored_without_features(spark, sf001):
     wide = TR.prepare(data, "script")
     assert (script.n, script.m, script.features) == (wide.n, wide.m, wide.features)
     assert wide.rows.select(*script.rows.columns).exceptAll(script.rows).isEmpty()
+
+
+def test_features_are_not_shuffled_to_split_games(spark, sf001):
+    """Only ids and labels are sorted; the blocks still hold the rows that their positions say."""
+    from rinkcast.plans import features as FE
+    from rinkcast.plans import training as TR
+    p = TR.prepare(FE.build_model_data(spark.read.parquet(f"{sf001}/team_game_log.parquet")), "script")
+    for block, split in ((p.train, "train"), (p.test, "test")):
+        assert "Exchange" not in block._jdf.queryExecution().executedPlan().toString()
+        expected = p.games.filter(f"split = '{split}'").select("game_id")
+        assert block.count() == expected.count() > 0 and block.select("game_id").exceptAll(expected).isEmpty()
