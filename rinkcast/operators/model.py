@@ -39,11 +39,11 @@ def select_features(columns, preset: str = "script") -> list[str]:
 
 
 def is_complete(features) -> Column:
-    """True where no feature is NULL (or NaN)."""
-    cond = F.lit(True)
-    for c in features:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    return cond
+    """True where no feature is NULL (or NaN).
+
+    One test for all values of an array. A condition per feature makes a method so long that the JVM never compiles it.
+    """
+    return F.forall(F.array(*[F.col(c).cast("double") for c in features]), lambda v: v.isNotNull() & ~F.isnan(v))
 
 
 def complete_cases(df: DataFrame, features) -> DataFrame:

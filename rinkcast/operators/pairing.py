@@ -132,7 +132,7 @@ def model_columns(base=BASE_STATS, stats=ROLLING_STATS, windows=WINDOWS) -> list
 
 
 def pair_rolled_rows(rolling_full: DataFrame, side_order=("team_id", "loaded_at"),
-                     keys=ROLLING_KEYS) -> DataFrame:
+                     keys=ROLLING_KEYS, base=BASE_STATS, complete: bool = False) -> DataFrame:
     """Matchup rows straight from a table holding base columns and rolling means.
 
     Equivalent to numbering sides, joining the table's own rolling means back on
@@ -140,23 +140,26 @@ def pair_rolled_rows(rolling_full: DataFrame, side_order=("team_id", "loaded_at"
     repeated k times by that join, so games where a side's key recurs are dropped.
     Spark deals out the rows by game and sorts them; tasks pair whole batches of them.
     The means may also come in one array, as ``prior_rolling_means`` gives them with ``together``.
+    Of both sides' own statistics, only those in ``base`` are moved and returned. With ``complete``, only
+    games with all means of both sides are returned. Sides that lack one still take part, but their other means aren't moved.
     """
     rolled = avg_columns()
     rows = nan_as_null(rolling_full.filter(F.col("game_id").isNotNull()), BASE_STATS)
     # The hash of one struct is that of its fields, in shorter generated code. An array has the hash of its values.
     rows = rows.withColumn("__tie", F.xxhash64(F.struct(*rows.columns)))
     means = F.col(MEANS) if MEANS in rows.columns else F.array(*rolled)
-    base = ["game_id", *BASE_STATS]
-    others = [c for c in dict.fromkeys([*keys, *side_order]) if c not in base]
-    sides = rows.select(*base, means.alias(MEANS), *others, "__tie")
+    if complete:
+        means = F.when(~F.exists(means, F.isnull), means)
+    kept = ["game_id", *base]
+    others = [c for c in dict.fromkeys([*keys, *side_order]) if c not in kept]
+    sides = rows.select(*kept, means.alias(MEANS), *others, "__tie")
     ordered = sides.repartition("game_id").sortWithinPartitions("game_id", *[F.col(o).asc_nulls_last() for o in side_order], "__tie")
-    compared = [k for k in keys if k not in base]
-    ordered = ordered.select(*base, MEANS, *compared)
+    ordered = ordered.select(*kept, MEANS, *[k for k in keys if k not in kept])
     # The whole result comes from the tasks: a projection to this many columns is slow in Spark's generated code.
-    types = {f"{side}_{c}": rows.schema[c].dataType for side in SIDE_NAMES for c in BASE_STATS}
+    types = {f"{side}_{c}": rows.schema[c].dataType for side in SIDE_NAMES for c in base}
     types |= {"game_id": rows.schema["game_id"].dataType, **{f"{side}_rolling_team_row_number": LongType() for side in SIDE_NAMES}}
-    schema = StructType([StructField(c, types.get(c, DoubleType())) for c in model_columns()])
-    return ordered.mapInArrow(_first_two(len(BASE_STATS), [rolled.index(avg_name(s, n)) for s in ROLLING_STATS for n in WINDOWS],
+    schema = StructType([StructField(c, types.get(c, DoubleType())) for c in model_columns(base)])
+    return ordered.mapInArrow(_first_two(len(base), [rolled.index(avg_name(s, n)) for s in ROLLING_STATS for n in WINDOWS],
                                          [ordered.columns.index(k) for k in keys if k != "game_id"]), schema)
 
 
@@ -164,8 +167,8 @@ def _first_two(base: int, compared: list[int], keys: list[int]):
     """One matchup row per game of sorted rows, from its first two.
 
     Rows hold the game's id, ``base`` columns and the array of means. ``compared`` tells the order of the
-    differences between means, ``keys`` where the rest of a row's key stands. Games with one row are left out, and those where the key of
-    one of the two rows recurs.
+    differences between means, ``keys`` where the rest of a row's key stands. Games with one row are left out, those where the key of
+    one of the two rows recurs, and those where one of the two has no array.
     """
     kept = 2 + base
 
@@ -202,6 +205,8 @@ def _first_two(base: int, compared: list[int], keys: list[int]):
             yield pairs(held, np.array([0]))
 
     def pairs(batch: pa.RecordBatch, homes: np.ndarray) -> pa.RecordBatch:
+        described = batch.column(kept - 1).is_valid().to_numpy(zero_copy_only=False)
+        homes = homes[described[homes] & described[homes + 1]]
         sides, means = [], []
         for side in (0, 1):
             *row, listed = batch.select(range(kept)).take(pa.array(homes + side)).columns

@@ -146,7 +146,8 @@ def _prior_means(kept: int, stats: list[int], windows, together: bool):
                 means += list(np.where(grouped & (passed >= n), total, np.nan))
             means = [mean_arrays(np.stack(means, axis=1))] if together else [pa.array(m, from_pandas=True) for m in means]
             found = pa.RecordBatch.from_arrays(columns[:kept] + means, names=[str(i) for i in range(kept + len(means))])
-            yield found.filter(pc.equal(copy, 0))
+            own = pc.equal(copy, 0)
+            yield found if pc.all(own).as_py() else found.filter(own)
     return run
 
 

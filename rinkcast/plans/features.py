@@ -14,11 +14,11 @@ from rinkcast.operators.pairing import (
 )
 from rinkcast.operators.rolling import prior_rolling_means, trailing_means
 from rinkcast.schemas import (
+    BASE_STATS,
     ROLLING_STATS,
     WINDOWS,
     avg_columns,
     avg_name,
-    rolling_columns,
     rolling_name,
 )
 
@@ -46,8 +46,7 @@ def build_rolling_features(log: DataFrame) -> DataFrame:
 def rolling_full_table(log: DataFrame) -> DataFrame:
     """The full rolling table, ordered by game then team."""
     full = rolling_full(log)
-    return full.select(*log.columns, *rolling_columns()).orderBy(
-        F.col("game_id").asc_nulls_last(), F.col("team_id").asc_nulls_last())
+    return full.orderBy(F.col("game_id").asc_nulls_last(), F.col("team_id").asc_nulls_last())
 
 
 def prior_rolling_means_by_date(log: DataFrame) -> DataFrame:
@@ -72,14 +71,21 @@ def team_current_form(log: DataFrame) -> DataFrame:
     return form.select("team_id", "games", F.col("last_game_id"), *avg_columns())
 
 
-def build_model_data(log: DataFrame, side_order=("team_id", "loaded_at")) -> DataFrame:
+def build_model_data(log: DataFrame, side_order=("team_id", "loaded_at"), base=BASE_STATS,
+                     complete: bool = False) -> DataFrame:
     """One matchup row per game: both sides' statistics, prior means and differences.
 
     Plan: one exchange on team for the rolling windows and one on game for
-    pairing; no self-join (see ``pair_rolled_rows``).
+    pairing; no self-join (see ``pair_rolled_rows``). ``base`` lists the statistics
+    to return. With ``complete``, only games with all their means are.
     """
     rolled = prior_rolling_means(log, ROLLING_STATS, WINDOWS, "team_id", GAME_ORDER, together=True)
-    return pair_rolled_rows(rolled, side_order)
+    return pair_rolled_rows(rolled, side_order, base=base, complete=complete)
+
+
+def training_data(log: DataFrame) -> DataFrame:
+    """The complete matchup rows with all that training reads: the features, and the goals that tell who won."""
+    return build_model_data(log, base=["goals_for"], complete=True)
 
 
 def side_rows(log: DataFrame) -> DataFrame:

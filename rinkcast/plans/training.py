@@ -33,7 +33,7 @@ from rinkcast.operators.model import (
 from rinkcast.operators.ordering import chronological_split, fold_plan, row_index, train_rows
 from rinkcast.operators.pairing import label_home_win
 from rinkcast.schemas import BALANCED, MIN_TRAIN_ROWS
-from rinkcast.session import stash
+from rinkcast.session import batches_by_rows, stash
 
 LABEL = "home_team_win"
 
@@ -94,7 +94,9 @@ def prepare(model_data: DataFrame, preset: str = "script", enforce_minimum: bool
     rows, features = complete_rows(model_data, preset)
     # Store the complete rows first: sampling the index boundaries, counting
     # and numbering then all read the same stored rows.
-    return _split(stash(rows, "complete_rows"), preset, features, enforce_minimum)
+    with batches_by_rows(rows.sparkSession):
+        stored = stash(rows, "complete_rows")
+    return _split(stored, preset, features, enforce_minimum)
 
 
 def prepare_games(model_data: DataFrame, *presets: str) -> list[Prepared]:
@@ -104,7 +106,8 @@ def prepare_games(model_data: DataFrame, *presets: str) -> list[Prepared]:
     """
     features = {p: select_features(model_data.columns, p) for p in presets}
     complete = [is_complete(f).alias(f"complete_{p}") for p, f in features.items()]
-    games = stash(label_home_win(model_data).select("game_id", LABEL, *complete), "complete_games")
+    with batches_by_rows(model_data.sparkSession):
+        games = stash(label_home_win(model_data).select("game_id", LABEL, *complete), "complete_games")
     return [_split(games.filter(f"complete_{p}").select("game_id", LABEL), p, f) for p, f in features.items()]
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rinkcast.operators.pairing import assign_sides, attach_rolling, label_home_win, model_columns, pair_games
 from rinkcast.plans import features as FE
 from rinkcast.plans import features_sql as SQL
+from rinkcast.schemas import ROLLING_STATS
+from rinkcast.session import batches_by_rows
 from tests.helpers import assert_same_rows, log_rows
 
 
@@ -110,3 +112,26 @@ def test_means_in_one_array_pair_like_separate_ones(spark, sf001):
     one, many = pair_rolled_rows(together), pair_rolled_rows(prior_rolling_means(log))
     assert one.count() == many.count() > 0
     assert one.exceptAll(many).isEmpty()
+
+
+def test_training_data_are_the_complete_games(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/team_game_log.parquet")
+    found = FE.training_data(log)
+    assert "home_team_name" not in found.columns
+    whole = FE.build_model_data(log).select(*found.columns).dropna(subset=[c for c in found.columns if "_avg" in c])
+    assert_same_rows(whole.toPandas(), found.toPandas())
+
+
+def test_an_incomplete_row_keeps_its_place_in_a_game(spark):
+    """Game g11's first row has no means, so the game drops out; its second and third rows make no game of their own."""
+    log = log_rows(spark, [{"game_id": f"g{i:02d}", "team_id": t, **{s: 1 if s.startswith("goals") else 1.0 for s in ROLLING_STATS}}
+                           for i in range(12) for t in (2, 3)] + [{"game_id": "g11", "team_id": 1, "goals_for": 1}])
+    assert [r["game_id"] for r in FE.training_data(log).collect()] == ["g10"]
+
+
+def test_batches_are_bounded_by_rows_only_within(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    with batches_by_rows(spark):
+        assert spark.conf.get(name) == str(2**31 - 1)
+    assert spark.conf.get(name) == before
