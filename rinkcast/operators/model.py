@@ -269,11 +269,12 @@ def fit_logistic(train: DataFrame, features, label: str = "home_team_win", balan
 
 
 def linear_score(features, mean, scale, coef, intercept) -> Column:
-    """intercept + sum of coefficient x standardised feature, as one JVM expression."""
-    z = F.lit(float(intercept))
-    for f, m, s, c in zip(features, mean, scale, coef):
-        z = z + F.lit(float(c)) * ((F.col(f) - F.lit(float(m))) / F.lit(float(s)))
-    return z
+    """intercept + sum of coefficient x standardised feature, as one JVM expression that doesn't grow with the features."""
+    values = F.array(*[F.col(f).cast("double") for f in features])
+    terms = F.array(*[F.struct(*[F.lit(float(v)).alias(n) for n, v in (("coef", c), ("mean", m), ("scale", s))])
+                      for m, s, c in zip(mean, scale, coef)])
+    weighted = F.zip_with(values, terms, lambda x, t: t["coef"] * ((x - t["mean"]) / t["scale"]))
+    return F.aggregate(weighted, F.lit(float(intercept)), lambda total, v: total + v)
 
 
 def score(df: DataFrame, model: LogisticModel) -> DataFrame:
