@@ -1,4 +1,5 @@
 import datetime
+import struct
 
 import duckdb
 from pyspark.sql import functions as F
@@ -114,6 +115,23 @@ def test_means_in_one_array_pair_like_separate_ones(spark, sf001):
     assert one.exceptAll(many).isEmpty()
 
 
+def test_complete_means_are_the_bytes_of_the_array(spark, sf0001):
+    from rinkcast.operators.rolling import MEANS, prior_rolling_means
+    log = spark.read.parquet(f"{sf0001}/team_game_log.parquet").dropDuplicates(["game_id", "team_id"])
+    arrays = {(r["game_id"], r["team_id"]): r[MEANS] for r in prior_rolling_means(log, together=True).collect()}
+    packed = prior_rolling_means(log, columns=["game_id", "team_id"], complete=True).collect()
+    assert len(packed) == len(arrays) and {r[MEANS] is None for r in packed} == {True, False}
+    for r in packed:
+        whole = arrays[r["game_id"], r["team_id"]]
+        assert r[MEANS] == (None if None in whole else struct.pack("24d", *whole))
+
+
+def test_training_moves_no_statistic_that_it_does_not_read(spark, sf0001):
+    plan = FE.training_data(spark.read.parquet(f"{sf0001}/team_game_log.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan
+    assert not [line for line in plan.splitlines() if "MapInArrow" in line and "point_pct" in line]
+
+
 def test_training_data_are_the_complete_games(spark, sf001):
     log = spark.read.parquet(f"{sf001}/team_game_log.parquet")
     found = FE.training_data(log)
