@@ -1,6 +1,7 @@
 import random
 
-from rinkcast.operators.ordering import bucket_of, expanding_folds, fold_plan, row_index, train_rows
+from rinkcast.operators import ordering
+from rinkcast.operators.ordering import bucket_of, expanding_folds, fold_plan, in_order, row_index, train_rows
 
 
 def test_row_index_is_exact_position(spark):
@@ -22,6 +23,20 @@ def test_row_index_empty(spark):
     assert row_index(df, ["k"]).count() == 0
 
 
+def test_rows_in_order_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 200)
+    rows = [(f"{(i * 7919) % 500:03d}" if i % 50 else None, (i * 31) % 7 if i % 11 else None) for i in range(2000)]
+    found = in_order(spark.createDataFrame(rows, "k string, n int").repartition(5), "k", "n")
+    assert found.rdd.getNumPartitions() == 8 and len([p for p in found.select("k").rdd.glom().collect() if p]) > 4
+    assert [tuple(r) for r in found.collect()] == sorted(rows, key=lambda r: (r[0] is None, r[0] or "", r[1] is None, r[1] or 0))
+
+
+def test_sorting_a_table_samples_its_key_alone(spark, sf0001):
+    from rinkcast.jobs import rolling_full_table
+    plan = rolling_full_table(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
+
+
 def test_split_sizes():
     assert [train_rows(n) for n in (30, 664, 5946, 60475)] == [24, 531, 4756, 48380]
     import math
